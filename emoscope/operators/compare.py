@@ -367,7 +367,7 @@ agreement AS (
 )"""
 
 
-def _study_sql(final: str, extra: str = "") -> str:
+def study_sql(final: str, extra: str = "") -> str:
     """The ingest, align and comparison CTEs, ``extra`` CTEs, then ``final``."""
     from emoscope.operators.align import ALIGN_CTES_SQL
     from emoscope.operators.ingest import INGEST_CTES_SQL
@@ -376,40 +376,40 @@ def _study_sql(final: str, extra: str = "") -> str:
     return f"WITH {INGEST_CTES_SQL},{ALIGN_CTES_SQL},{COMPARE_CTES_SQL}{more}\n{final}"
 
 
-PAIR_SURVEY_SQL = _study_sql("SELECT * FROM paired")
-COMPARE_SOURCES_SQL = _study_sql("SELECT * FROM compared")
-NORM_DISTANCE_BY_SUBJECT_SQL = _study_sql("""
+PAIR_SURVEY_SQL = study_sql("SELECT * FROM paired")
+COMPARE_SOURCES_SQL = study_sql("SELECT * FROM compared")
+NORM_DISTANCE_BY_SUBJECT_SQL = study_sql("""
 SELECT c.subject, i.subject_id, avg(dist_measured_norm) AS mean_dist_measured_norm,
        avg(dist_survey_norm) AS mean_dist_survey_norm
 FROM compared c LEFT JOIN ids i USING (subject) GROUP BY c.subject, i.subject_id""")
-NORM_DISTANCE_BY_STIMULUS_SQL = _study_sql("""
+NORM_DISTANCE_BY_STIMULUS_SQL = study_sql("""
 SELECT stimulus, 'Image ' || stimulus AS label, avg(dist_measured_norm) AS mean_dist_measured_norm,
        avg(dist_survey_norm) AS mean_dist_survey_norm
 FROM compared GROUP BY stimulus""")
-QUADRANT_AGREEMENT_SQL = _study_sql("""
+QUADRANT_AGREEMENT_SQL = study_sql("""
 SELECT *, quadrant_measured = quadrant_survey AS agrees,
        CAST(quadrant_measured = quadrant_survey AS INTEGER) AS agree_label
 FROM agreement""")
-AGREEMENT_RATE_SQL = _study_sql("""
+AGREEMENT_RATE_SQL = study_sql("""
 SELECT a.subject, i.subject_id, count(*) AS n_rows,
        CAST(sum(CASE WHEN quadrant_measured = quadrant_survey THEN 1 ELSE 0 END) AS BIGINT) AS n_agree,
        avg(CASE WHEN quadrant_measured = quadrant_survey THEN 1.0 ELSE 0.0 END) AS rate,
        100 * avg(CASE WHEN quadrant_measured = quadrant_survey THEN 1.0 ELSE 0.0 END) AS percent
 FROM agreement a LEFT JOIN ids i USING (subject) GROUP BY a.subject, i.subject_id""")
-QUADRANT_CROSSTAB_SQL = _study_sql("""
+QUADRANT_CROSSTAB_SQL = study_sql("""
 SELECT quadrant_measured,
        count(*) FILTER (WHERE quadrant_survey = 'Q1') AS q1,
        count(*) FILTER (WHERE quadrant_survey = 'Q2') AS q2,
        count(*) FILTER (WHERE quadrant_survey = 'Q3') AS q3,
        count(*) FILTER (WHERE quadrant_survey = 'Q4') AS q4
 FROM agreement GROUP BY quadrant_measured""")
-SOURCE_QUADRANTS_SQL = _study_sql(f"""
+SOURCE_QUADRANTS_SQL = study_sql(f"""
 SELECT subject, stimulus, survey_upload_id, survey_row, valence_norm, arousal_norm,
        {_label_sql("valence", "arousal")} AS label_measured,
        {_label_sql("valence_survey", "arousal_survey")} AS label_survey,
        {_label_sql("valence_norm", "arousal_norm")} AS label_norm
 FROM compared""")
-ERROR_LABELS_SQL = _study_sql("""
+ERROR_LABELS_SQL = study_sql("""
 SELECT subject, stimulus, survey_upload_id, survey_row, dimension, error,
        CASE WHEN error > 0.3 THEN 1 ELSE 0 END AS label
 FROM (
@@ -418,7 +418,7 @@ FROM (
   UNION ALL
   SELECT subject, stimulus, survey_upload_id, survey_row, 'arousal',
          abs(arousal - arousal_survey) FROM paired) e""")
-DISCREPANCIES_SQL = _study_sql("""
+DISCREPANCIES_SQL = study_sql("""
 SELECT subject, stimulus, survey_upload_id, survey_row,
        abs(valence - valence_survey) AS gap_valence, abs(arousal - arousal_survey) AS gap_arousal
 FROM paired
@@ -429,16 +429,16 @@ _STATS_SQL = " UNION ALL ".join(
        {", ".join(f"{fn}({c}) AS {c}" for c in _VALUE_COLUMNS)}
 FROM compared GROUP BY stimulus"""
     for how, fn in (("mean", "avg"), ("max", "max"), ("min", "min")))
-STIMULUS_CONSENSUS_SQL = _study_sql(_STATS_SQL)
-CONSENSUS_LONG_SQL = _study_sql(
+STIMULUS_CONSENSUS_SQL = study_sql(_STATS_SQL)
+CONSENSUS_LONG_SQL = study_sql(
     "SELECT * FROM (" + " UNION ALL ".join(
         f"SELECT stimulus, how, label, '{d}' AS dimension, '{s}' AS source, {c} AS value "
         f"FROM ({_STATS_SQL}) t" for d, s, c in SOURCE_COLUMNS) + ") u")
-SOURCES_LONG_SQL = _study_sql(" UNION ALL ".join(
+SOURCES_LONG_SQL = study_sql(" UNION ALL ".join(
     f"SELECT subject, subject_id, stimulus, 'Image ' || stimulus AS label, survey_upload_id, "
     f"survey_row, '{d}' AS dimension, '{s}' AS source, {c} AS value FROM compared"
     for d, s, c in SOURCE_COLUMNS))
-REGULATION_INDEX_SQL = _study_sql("""
+REGULATION_INDEX_SQL = study_sql("""
 SELECT subject, survey_mean, measured_mean, survey_mean - measured_mean AS index,
        CASE WHEN survey_mean - measured_mean > 0.4 THEN 'High Suppression (Stoic)'
             WHEN survey_mean - measured_mean > 0.2 THEN 'Moderate Regulation'
@@ -448,7 +448,7 @@ FROM (SELECT subject, avg(survey_peak) AS survey_mean, avg(measured_peak) AS mea
                    max(arousal) AS measured_peak
             FROM paired GROUP BY subject, stimulus) p
       GROUP BY subject) m""")
-AGGREGATION_VALIDATION_SQL = _study_sql("""
+AGGREGATION_VALIDATION_SQL = study_sql("""
 SELECT method, """ + _corr_sql("m", "n") + """ AS r_measured_norm,
        avg(abs(m - n)) AS mae_measured_norm,
        """ + _corr_sql("s", "n") + """ AS r_survey_norm,
@@ -468,7 +468,7 @@ per_method AS (
   UNION ALL SELECT 'Arousal (Mean)', ma, mas, man FROM per_stim
   UNION ALL SELECT 'Arousal (Peak: Max)', xa, xas, xan FROM per_stim
 )""")
-SOURCE_AGREEMENT_SQL = _study_sql(" UNION ALL ".join(
+SOURCE_AGREEMENT_SQL = study_sql(" UNION ALL ".join(
     f"""SELECT subject, '{name}' AS pair,
        coalesce({_corr_sql(f"valence{a}", f"valence{b}")}, 0.0) AS r_valence,
        coalesce({_corr_sql(f"arousal{a}", f"arousal{b}")}, 0.0) AS r_arousal,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emoscope.operators import compare, ingest
+from emoscope.operators import compare, evaluate, ingest, profiles
 from emoscope.plans.study import Study
 
 
@@ -110,3 +110,111 @@ def aggregation_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return compare.source_agreement(Study(spark, folder).compared)
+
+
+def emotion_range(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.emotion_range(Study(spark, folder).tagged)
+
+
+def subject_scope_stats(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return profiles.subject_scope_stats(s.tagged, s.ids)
+
+
+def emotion_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.emotion_profile(Study(spark, folder).frames)
+
+
+def expressive_share(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.expressive_share(Study(spark, folder).frames)
+
+
+def subject_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.subject_timeline(Study(spark, folder).tagged)
+
+
+def subject_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.subject_profile(Study(spark, folder).paired)
+
+
+def athlete_report(spark: SparkSession, folder: str, subject: str | None = None,
+                   subject_id: int | None = None) -> DataFrame:
+    """Report of one athlete; without a choice, the athlete with id 1."""
+    s = Study(spark, folder)
+    if subject is None and subject_id is None:
+        subject_id = 1
+    return profiles.athlete_report(s.tagged, s.ids, subject=subject, subject_id=subject_id)
+
+
+def subject_overview(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return profiles.subject_overview(
+        s.ids, profiles.subject_scope_stats(s.tagged, s.ids),
+        compare.agreement_rate(s.agreement, s.ids), compare.regulation_index(s.paired),
+        compare.norm_distance_by_subject(s.compared, s.ids))
+
+
+def stimulus_overview(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return profiles.stimulus_overview(s.raw.stimulus_windows, s.cells, s.paired, s.compared,
+                                      s.agreement)
+
+
+def frame_quality(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return ingest.frame_quality(s.current, s.raw.face_frames, s.rejections,
+                                s.raw.stimulus_windows)
+
+
+def classification_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.classification_scores(Study(spark, folder).paired)
+
+
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.classification_scores(Study(spark, folder).paired)
+
+
+def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.accuracy(_scored(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.confusion_matrix(_scored(spark, folder))
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.classification_report(_scored(spark, folder))
+
+
+def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.roc_curve(_scored(spark, folder))
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.roc_auc(_scored(spark, folder))
+
+
+def misclassified_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.misclassified_rows(_scored(spark, folder))
+
+
+def error_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.error_counts(evaluate.misclassified_rows(_scored(spark, folder)))
+
+
+def predicted_high_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.predicted_high_errors(_scored(spark, folder))
+
+
+def error_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return evaluate.error_rate(_scored(spark, folder))
+
+
+def error_rate_by_quadrant(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return evaluate.error_rate_by_quadrant(evaluate.classification_scores(s.paired), s.norms)
+
+
+def error_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return evaluate.error_matrix(evaluate.classification_scores(s.paired), s.norms)
