@@ -1,0 +1,93 @@
+"""Data-parallel training by federated averaging.
+
+Each round broadcasts the current parameters; every partition trains a copy
+on its own rows with NumPy inside ``mapInPandas`` and returns its parameters
+with its row count; the new parameters are the row-weighted average
+(McMahan et al., 2017). Only one parameter vector per partition reaches the
+driver, and the training rows stay on the executors, cached across rounds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def flatten(params: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([p.ravel() for p in params])
+
+
+def unflatten(vec: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    out, i = [], 0
+    for p in like:
+        out.append(np.asarray(vec[i:i + p.size], dtype=np.float64).reshape(p.shape))
+        i += p.size
+    return out
+
+
+LocalUpdate = Callable[[list, np.ndarray, np.ndarray, int, np.random.Generator], list]
+
+
+def federated_fit(data: DataFrame, feature_cols: list[str], label_col: str,
+                  init: list[np.ndarray], local_update: LocalUpdate, rounds: int,
+                  local_epochs: int, seed: int = 42) -> list[np.ndarray]:
+    """Train ``init`` for ``rounds`` rounds of ``local_epochs`` local passes each."""
+    spark = data.sparkSession
+    rows = data.select(F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("x"),
+                       F.col(label_col).cast("double").alias("y")).persist()
+    shapes = [np.zeros(p.shape) for p in init]
+    params = [np.array(p, dtype=np.float64) for p in init]
+    try:
+        for r in range(rounds):
+            current = spark.sparkContext.broadcast(flatten(params))
+
+            def train_partition(batches, r=r, current=current):
+                from pyspark import TaskContext
+
+                frames = [b for b in batches if len(b)]
+                if not frames:
+                    return
+                pdf = pd.concat(frames, ignore_index=True)
+                x = np.vstack(pdf["x"].to_numpy()).astype(np.float64)
+                y = pdf["y"].to_numpy(dtype=np.float64)
+                part = TaskContext.get().partitionId()
+                rng = np.random.default_rng([seed, r, part])
+                start = unflatten(current.value, shapes)
+                trained = local_update(start, x, y, local_epochs, rng)
+                yield pd.DataFrame({"n": [len(y)], "w": [flatten(trained).tolist()]})
+
+            results = rows.mapInPandas(train_partition, "n long, w array<double>").collect()
+            current.unpersist()
+            total = sum(int(res["n"]) for res in results)
+            if total == 0:
+                break
+            avg = sum(np.asarray(res["w"]) * (int(res["n"]) / total) for res in results)
+            params = unflatten(avg, shapes)
+    finally:
+        rows.unpersist()
+    return params
+
+
+class Adam:
+    """Adaptive-moment gradient steps (Kingma and Ba, 2015)."""
+
+    def __init__(self, params: list[np.ndarray], lr: float = 1e-3, beta1: float = 0.9,
+                 beta2: float = 0.999, eps: float = 1e-8):
+        self.lr, self.b1, self.b2, self.eps = lr, beta1, beta2, eps
+        self.m = [np.zeros_like(p) for p in params]
+        self.v = [np.zeros_like(p) for p in params]
+        self.t = 0
+
+    def step(self, params: list[np.ndarray], grads: list[np.ndarray]) -> None:
+        self.t += 1
+        lr = self.lr * np.sqrt(1 - self.b2 ** self.t) / (1 - self.b1 ** self.t)
+        for p, g, m, v in zip(params, grads, self.m, self.v):
+            m *= self.b1
+            m += (1 - self.b1) * g
+            v *= self.b2
+            v += (1 - self.b2) * g * g
+            p -= lr * m / (np.sqrt(v) + self.eps)

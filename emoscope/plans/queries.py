@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emoscope.operators import compare, evaluate, ingest, profiles
+from emoscope.operators import compare, evaluate, ingest, models, profiles
 from emoscope.plans.study import Study
+from emoscope.session import reliable_checkpoint
 
 
 def current_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,3 +219,76 @@ def error_rate_by_quadrant(spark: SparkSession, folder: str) -> DataFrame:
 def error_matrix(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
     return evaluate.error_matrix(evaluate.classification_scores(s.paired), s.norms)
+
+
+def _training(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows, written once to the checkpoint folder.
+
+    Model jobs read these rows many times (splits, folds, every fit); the
+    checkpoint runs the ingest pipeline once and cuts the lineage, so a lost
+    executor re-reads files instead of re-running ingest.
+    """
+    return reliable_checkpoint(models.training_rows(Study(spark, folder).paired))
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return models.holdout_split(_training(spark, folder)).select(
+        "survey_upload_id", "survey_row", "side")
+
+
+def fold_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    return models.assign_folds(_training(spark, folder)).select(
+        "survey_upload_id", "survey_row", "fold")
+
+
+def linear_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.fit_linear(_training(spark, folder))
+
+
+def ridge_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return models.fit_ridge(_training(spark, folder))
+
+
+def baseline_mae(spark: SparkSession, folder: str) -> DataFrame:
+    return models.baseline_mae(models.assign_folds(_training(spark, folder)))
+
+
+def _holdout(spark: SparkSession, folder: str, estimator: str) -> DataFrame:
+    return models.holdout_predictions(_training(spark, folder), estimator)
+
+
+def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, "forest")
+
+
+def boosted_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, "boosted")
+
+
+def deep_boosted_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, "deep_boosted")
+
+
+def neural_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, "neural")
+
+
+def kernel_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, "kernel")
+
+
+def regression_holdout_report(spark: SparkSession, folder: str,
+                              estimator: str = "deep_boosted") -> DataFrame:
+    rows = _training(spark, folder)
+    preds = models.holdout_predictions(rows, estimator)
+    return models.regression_holdout_report(rows, preds, estimator)
+
+
+def cross_validation_report(spark: SparkSession, folder: str,
+                            estimator: str = "deep_boosted") -> DataFrame:
+    return models.cross_validation_report(models.assign_folds(_training(spark, folder)),
+                                          estimator)
+
+
+def regression_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return models.regression_model_comparison(models.assign_folds(_training(spark, folder)))
