@@ -337,3 +337,32 @@ SELECT image_key,
          AS image_number
 FROM (SELECT DISTINCT image_key FROM image_norms
       WHERE image_key IS NOT NULL AND upload_id IN (SELECT upload_id FROM acc)) k"""
+FRAME_QUALITY_SQL = f"""WITH {INGEST_CTES_SQL},
+keyed AS (
+  SELECT upload_id, sheet_row, count(*) AS copies, any_value(athlete) AS athlete,
+         any_value(video_time) AS video_time,
+         {", ".join(f"any_value({m}) AS {m}" for m in MEASURES)}
+  FROM face_frames WHERE upload_id IN (SELECT upload_id FROM cur)
+  GROUP BY upload_id, sheet_row
+),
+marked AS (
+  SELECT upload_id, sheet_row, copies,
+         sheet_row >= 3 AND ({_fit_failed_sql()}) AS is_failed,
+         sheet_row >= 3 AND NOT ({_fit_failed_sql()}) AS is_remaining,
+         {" + ".join(f"CAST({m} IS NULL AS BIGINT)" for m in MEASURES)} AS blanks,
+         athlete IS NULL AS no_name,
+         CASE WHEN {_TIME_OK_SQL} THEN {_TIME_US_SQL} END AS t_us
+  FROM keyed
+)
+SELECT m.upload_id, c.workbook, count(*) AS sheet_rows, sum(copies - 1) AS repeated_rows,
+       CAST(max(CASE WHEN sheet_row = 2 THEN 1 ELSE 0 END) AS INTEGER) AS dropped_first,
+       count(*) FILTER (WHERE is_failed) AS failed_fit,
+       CAST(coalesce(sum(blanks) FILTER (WHERE is_remaining), 0) AS BIGINT) AS blank_cells,
+       count(*) FILTER (WHERE is_remaining AND no_name) AS unnamed,
+       CASE WHEN m.upload_id IN (SELECT upload_id FROM rej) THEN 0
+            ELSE count(*) FILTER (WHERE is_remaining AND EXISTS (
+                   SELECT 1 FROM stimulus_windows w WHERE m.t_us BETWEEN w.start_us AND w.end_us))
+       END AS in_window,
+       m.upload_id IN (SELECT upload_id FROM rej) AS rejected
+FROM marked m JOIN cur c USING (upload_id)
+GROUP BY m.upload_id, c.workbook"""

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emoscope.operators.ranking import hash_rank
+from emoscope.session import reliable_checkpoint
 
 FEATURES = ["valence_survey", "arousal_survey"]
 TARGETS = ["valence", "arousal"]
@@ -251,7 +252,7 @@ class ClosedFormModel:
 def holdout_predictions(rows: DataFrame, estimator: str, targets=TARGETS,
                         test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit on the train side, predict the test side; one row per (target, test row)."""
-    split = holdout_split(rows, test_share, seed).persist()
+    split = reliable_checkpoint(holdout_split(rows, test_share, seed))
     outs = []
     for target in targets:
         long_rows = long_targets(split.select(*rows.columns, "side"), [target])
@@ -297,7 +298,7 @@ def fold_predictions(folded: DataFrame, estimator: str, targets=TARGETS,
     if estimator in ("linear", "ridge"):
         return _closed_fold_predictions(long_rows, 0.0 if estimator == "linear" else 1.0) \
             .select("target", "fold", *ROW_KEY, "y", "predicted")
-    long_rows = long_rows.persist()
+    long_rows = reliable_checkpoint(long_rows)
     keys = long_rows.select("target", "fold").distinct().orderBy("target", "fold").collect()
 
     def one(key):
@@ -342,3 +343,44 @@ def regression_model_comparison(folded: DataFrame, estimators=ESTIMATORS,
 def test_size(n: int, test_share: float = 0.2) -> int:
     """Rows on the test side for ``n`` training rows."""
     return math.ceil(n * test_share - 1e-9)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the closed-form fits.
+
+def _fit_sql(alpha: float) -> str:
+    from emoscope.operators.compare import study_sql
+
+    unique = "n >= 3 AND abs(c11 * c22 - c12 * c12) > 1e-12 * abs(c11 * c22)" if alpha == 0 \
+        else "n > 0"
+    return study_sql(f"""
+SELECT target, n,
+       CASE WHEN {unique} THEN my - b1 * m1 - b2 * m2 END AS intercept,
+       CASE WHEN {unique} THEN b1 END AS coef_valence_survey,
+       CASE WHEN {unique} THEN b2 END AS coef_arousal_survey
+FROM (SELECT *, (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1,
+             (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) AS b2
+      FROM (SELECT t.target, count(*) AS n, any_value(m.m1) AS m1, any_value(m.m2) AS m2,
+                   any_value(m.my) AS my,
+                   sum((x1 - m.m1) * (x1 - m.m1)) + {alpha} AS c11,
+                   sum((x2 - m.m2) * (x2 - m.m2)) + {alpha} AS c22,
+                   sum((x1 - m.m1) * (x2 - m.m2)) AS c12,
+                   sum((x1 - m.m1) * (y - m.my)) AS c1y,
+                   sum((x2 - m.m2) * (y - m.my)) AS c2y
+            FROM long_rows t JOIN (SELECT target, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my
+                                   FROM long_rows GROUP BY target) m USING (target)
+            GROUP BY t.target) s) f""", """
+train_rows AS (
+  SELECT * FROM paired WHERE valence IS NOT NULL AND arousal IS NOT NULL
+    AND valence_survey IS NOT NULL AND arousal_survey IS NOT NULL
+),
+long_rows AS (
+  SELECT 'valence' AS target, valence_survey AS x1, arousal_survey AS x2, valence AS y
+  FROM train_rows
+  UNION ALL
+  SELECT 'arousal', valence_survey, arousal_survey, arousal FROM train_rows
+)""")
+
+
+LINEAR_REGRESSION_FIT_SQL = _fit_sql(0.0)
+RIDGE_REGRESSION_FIT_SQL = _fit_sql(1.0)

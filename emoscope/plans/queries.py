@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emoscope.operators import compare, evaluate, ingest, models, profiles
+from emoscope.operators import classify, cluster, compare, evaluate, explain, ingest, models, profiles
 from emoscope.plans.study import Study
 from emoscope.session import reliable_checkpoint
 
@@ -292,3 +292,39 @@ def cross_validation_report(spark: SparkSession, folder: str,
 
 def regression_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return models.regression_model_comparison(models.assign_folds(_training(spark, folder)))
+
+
+def shapley_values(spark: SparkSession, folder: str, estimator: str = "forest") -> DataFrame:
+    return explain.shapley_values(_training(spark, folder), estimator)
+
+
+def agreement_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    rows = reliable_checkpoint(classify.agreement_rows(s.paired, s.agreement))
+    return classify.fit_agreement_classifier(rows)
+
+
+def error_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    rows = reliable_checkpoint(classify.error_rows(s.paired, compare.error_labels(s.paired)))
+    return classify.fit_error_classifier(rows)
+
+
+def _points(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster.profile_points(profiles.subject_profile(Study(spark, folder).paired))
+
+
+def cluster_subjects(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return cluster.cluster_subjects(reliable_checkpoint(_points(spark, folder)), k)
+
+
+def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster.cluster_centroids(cluster.quadrant_clusters(_points(spark, folder)))
+
+
+def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster.silhouette_score(cluster.quadrant_clusters(_points(spark, folder)))
+
+
+def silhouette_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster.silhouette_estimate(cluster.quadrant_clusters(_points(spark, folder)))
