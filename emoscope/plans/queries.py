@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emoscope.operators import classify, cluster, compare, evaluate, explain, ingest, models, profiles
+from emoscope.plans import refresh
 from emoscope.plans.study import Study
+from emoscope.streaming import ingest as stream
 from emoscope.session import reliable_checkpoint
 
 
@@ -328,3 +330,19 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def silhouette_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.silhouette_estimate(cluster.quadrant_clusters(_points(spark, folder)))
+
+
+def refresh_study_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh_study_tables(spark, folder)
+
+
+def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return stream.streaming_ingest(spark, folder)
+
+
+def streaming_stimulus_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return stream.streaming_stimulus_cells(spark, folder)
+
+
+def streaming_norm_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return stream.streaming_norm_distance(spark, folder)
