@@ -33,19 +33,26 @@ PROFILE_HIGH = "High Suppression (Stoic)"
 PROFILE_MODERATE = "Moderate Regulation"
 PROFILE_LOW = "Low Suppression (Expressive)"
 
-# White space stripped from keys: ASCII white space plus the Unicode spaces
-# (no-break, figure, narrow, ideographic and the like).
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r \\x{0085}\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# White space stripped from keys and cells: ASCII white space plus the Unicode
+# spaces (next line, no-break, ogham, en quad to hair space, line and paragraph
+# separators, narrow no-break, medium mathematical, ideographic).
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # H:M:S.F with one or two digits per field and at least one fraction digit.
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]+)$"
+# The same shape with hours 0-23 and minutes and seconds 0-59.
+VALID_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\.[0-9]+$"
 
 # A plain decimal number: optional sign, digits, optional point and digits,
 # optional exponent. No decimal comma, no NaN or infinity words.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# The same number with any surrounding white space, matched in one pass.
+_WS_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE_CHARS) + "]*"
+PADDED_NUMBER_PATTERN = f"^{_WS_CLASS}{NUMBER_PATTERN[1:-1]}{_WS_CLASS}$"
 
 
 def _c(col) -> Column:
@@ -54,8 +61,7 @@ def _c(col) -> Column:
 
 def strip_ws(col) -> Column:
     """Remove leading and trailing white space, tabs and no-break spaces included."""
-    c = _c(col)
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.trim(_c(col), F.lit(WHITESPACE_CHARS))
 
 
 def contains_fit_failed(cols=MEASURES, marker: str = FIT_FAILED) -> Column:
@@ -72,15 +78,7 @@ def contains_fit_failed(cols=MEASURES, marker: str = FIT_FAILED) -> Column:
 
 def is_valid_video_time(col) -> Column:
     """True when the text is H:M:S.F with hours 0-23 and minutes, seconds 0-59."""
-    c = _c(col)
-    h = F.regexp_extract(c, TIME_PATTERN, 1)
-    m = F.regexp_extract(c, TIME_PATTERN, 2)
-    s = F.regexp_extract(c, TIME_PATTERN, 3)
-    return F.coalesce(
-        c.rlike(TIME_PATTERN)
-        & (h.cast("int") <= 23) & (m.cast("int") <= 59) & (s.cast("int") <= 59),
-        F.lit(False),
-    )
+    return F.coalesce(_c(col).rlike(VALID_TIME_PATTERN), F.lit(False))
 
 
 def video_time_us(col) -> Column:
@@ -92,22 +90,28 @@ def video_time_us(col) -> Column:
     """
     c = _c(col)
     ok = c.rlike(TIME_PATTERN)
-    h = F.regexp_extract(c, TIME_PATTERN, 1).cast("long")
-    m = F.regexp_extract(c, TIME_PATTERN, 2).cast("long")
-    s = F.regexp_extract(c, TIME_PATTERN, 3).cast("long")
-    frac = F.rpad(F.substring(F.regexp_extract(c, TIME_PATTERN, 4), 1, 6), 6, "0").cast("long")
+    # Fields are cut with plain string search (no regex) once the shape is known.
+    h = F.substring_index(c, ":", 1).try_cast("long")
+    m = F.substring_index(F.substring_index(c, ":", 2), ":", -1).try_cast("long")
+    s = F.substring_index(F.substring_index(c, ".", 1), ":", -1).try_cast("long")
+    frac = F.rpad(F.substring(F.substring_index(c, ".", -1), 1, 6), 6, "0").try_cast("long")
     us = h * 3_600_000_000 + m * 60_000_000 + s * 1_000_000 + frac
     return F.when(ok, us)
 
 
 def is_plain_number(col) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return F.coalesce(strip_ws(col).rlike(NUMBER_PATTERN), F.lit(False))
+    """True when the text, without surrounding white space, is a plain decimal number."""
+    return F.coalesce(_c(col).rlike(PADDED_NUMBER_PATTERN), F.lit(False))
 
 
 def measure_value(col) -> Column:
-    """A measure's text read as a double; NULL stays NULL."""
-    return strip_ws(col).try_cast("double")
+    """A measure's text read as a double; NULL stays NULL.
+
+    The plain cast is tried first; only text it cannot read (for example with
+    no-break spaces around the number) is stripped and read again.
+    """
+    c = _c(col)
+    return F.coalesce(c.try_cast("double"), strip_ws(c).try_cast("double"))
 
 
 def quadrant(v, a) -> Column:

@@ -12,14 +12,16 @@ Scale notes
 * The accepted-upload list is joined to the frame rows with a semi join; the
   adaptive planner broadcasts it when its measured size allows and falls back
   to a shuffle join otherwise, so no size is assumed.
-* Repeated deliveries of a sheet row are removed with one hash-partitioned
-  ``dropDuplicates`` on ``(upload_id, sheet_row)`` after the rows are narrowed
-  to typed columns, with partial de-duplication before the shuffle.
+* Repeated deliveries of a sheet row (exact copies, rare) are removed after
+  the rows are narrowed to typed columns: one shuffle on
+  ``(upload_id, sheet_row)`` and the first row per key. No map-side partial
+  de-duplication is attempted, because copies almost never meet in one task;
+  keys are near-unique, so the shuffle is balanced however large an upload.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emoscope.functions.expressions import (
@@ -27,7 +29,8 @@ from emoscope.functions.expressions import (
     MEASURES,
     NUMBER_PATTERN,
     TIME_PATTERN,
-    WHITESPACE_CLASS,
+    VALID_TIME_PATTERN,
+    WHITESPACE_CHARS,
     contains_fit_failed,
     is_plain_number,
     is_valid_video_time,
@@ -129,7 +132,13 @@ def clean_frames(face_frames: DataFrame, accepted: DataFrame) -> DataFrame:
         video_time_us("video_time").alias("t_us"),
         *[measure_value(m).alias(m) for m in MEASURES],
     )
-    return typed.dropDuplicates(["upload_id", "sheet_row"])
+    return first_per_key(typed, ["upload_id", "sheet_row"])
+
+
+def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key, for tables whose rows with equal keys are copies."""
+    w = Window.partitionBy(*keys).orderBy(*keys)
+    return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def clean_survey(self_reports: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -248,9 +257,12 @@ def _fit_failed_sql() -> str:
     return " OR ".join(f"coalesce(contains({m}, '{FIT_FAILED}'), false)" for m in MEASURES)
 
 
+def _ws_sql() -> str:
+    return " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE_CHARS)
+
+
 def _strip_sql(col: str) -> str:
-    ws = WHITESPACE_CLASS
-    return f"regexp_replace({col}, '^{ws}+|{ws}+$', '', 'g')"
+    return f"trim({col}, {_ws_sql()})"
 
 
 _TIME_OK_SQL = (
