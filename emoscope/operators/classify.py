@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from emoscope.operators.kernel import fourier_features, fourier_weights, pooled_gamma
 from emoscope.operators.models import FEATURES, ROW_KEY, holdout_split
-from emoscope.session import reliable_checkpoint
+from emoscope.session import materialize
 
 
 def agreement_rows(paired: DataFrame, agreement: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def fit_agreement_classifier(rows: DataFrame, n_features: int = 100, c: float =
     """Fit on the train side, score the test side: label, prediction, correct."""
     from pyspark.ml.classification import LinearSVC
 
-    split = reliable_checkpoint(holdout_split(rows, test_share, seed))
+    split = materialize(holdout_split(rows, test_share, seed))
     train = split.filter(F.col("side") == "train")
     test = split.filter(F.col("side") == "test")
     n = train.count()
@@ -69,7 +69,7 @@ def fit_error_classifier(rows: DataFrame, test_share: float = 0.2, seed: int = 4
     """Boosted trees on the train side; test rows with score and prediction."""
     from pyspark.ml.classification import GBTClassifier
 
-    split = reliable_checkpoint(holdout_split(rows, test_share, seed))
+    split = materialize(holdout_split(rows, test_share, seed))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     train = assemble.transform(split.filter(F.col("side") == "train"))
     test = assemble.transform(split.filter(F.col("side") == "test"))

@@ -10,7 +10,10 @@ Scale notes
 -----------
 * Counts, rates and reports are single grouped aggregates; totals enter as
   scalar subqueries, which Spark evaluates once and inlines.
-* ROC points need running sums over scores in descending order. A window
+* ROC points need running sums over scores in descending order. The
+  per-score counts (one row per distinct score) are written to the checkpoint
+  folder first, so the quantile pre-pass and the main job read them instead
+  of recomputing the scored table. A window
   over all scores would run in one task, so the distinct scores are cut into
   ranges at approximate quantiles (a bounded list of bounds), running sums are
   taken inside each range in parallel, and the totals of earlier ranges are
@@ -23,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emoscope.functions.expressions import quadrant_label
+from emoscope.session import materialize
 
 KEYS = ["subject", "stimulus", "survey_upload_id", "survey_row"]
 
@@ -156,7 +160,7 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     An inner point is dropped when its steps in both counts from the previous
     point equal the steps to the next point; first and last points stay.
     """
-    counts = _score_counts(scored)
+    counts = materialize(_score_counts(scored))
     cum = running_sums(counts, "_key", ["pos", "neg"])
     points = cum.select(
         (F.col("order_pos") + 1).alias("idx"), F.col("score").alias("threshold"),
@@ -189,7 +193,7 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     Ties count one half. For each distinct score, its positives beat every
     negative with a lower score; running sums supply that count.
     """
-    counts = _score_counts(scored)
+    counts = materialize(_score_counts(scored))
     cum = running_sums(counts, "_key", ["pos", "neg"])
     # Negatives strictly below s = all negatives - negatives at or above s.
     agg = cum.agg(

@@ -24,7 +24,7 @@ from emoscope.operators.models import (
     make_estimator,
 )
 from emoscope.operators.ranking import hash_rank
-from emoscope.session import reliable_checkpoint
+from emoscope.session import materialize
 
 
 def _background(train: DataFrame, size: int, seed: int) -> list:
@@ -44,7 +44,7 @@ def shapley_values(rows: DataFrame, estimator: str = "forest", targets=TARGETS,
                    background_size: int = 100, test_share: float = 0.2,
                    seed: int = 42) -> DataFrame:
     """Base value, per-feature contributions and prediction for every test row."""
-    split = reliable_checkpoint(holdout_split(rows, test_share, seed))
+    split = materialize(holdout_split(rows, test_share, seed))
     outs = []
     for target in targets:
         long_rows = split.select(*ROW_KEY, "side").join(

@@ -12,11 +12,12 @@ Scale notes
 * The accepted-upload list is joined to the frame rows with a semi join; the
   adaptive planner broadcasts it when its measured size allows and falls back
   to a shuffle join otherwise, so no size is assumed.
-* Repeated deliveries of a sheet row (exact copies, rare) are removed after
-  the rows are narrowed to typed columns: one shuffle on
+* Repeated deliveries of a sheet row (exact copies, rare) are removed with
+  one shuffle on
   ``(upload_id, sheet_row)`` and the first row per key. No map-side partial
   de-duplication is attempted, because copies almost never meet in one task;
   keys are near-unique, so the shuffle is balanced however large an upload.
+  Cells are parsed after that shuffle, in every reduce task.
 """
 
 from __future__ import annotations
@@ -125,14 +126,17 @@ def clean_frames(face_frames: DataFrame, accepted: DataFrame) -> DataFrame:
     ``subject`` is the athlete name unchanged (NULL kept); ``t_us`` is the video
     time in microseconds; the nine measures are doubles, NULL where blank.
     """
-    typed = raw_frame_rows(face_frames, accepted).select(
+    # De-duplicate the text rows first, then parse: the shuffle moves the same
+    # bytes either way, and parsing then runs in every post-shuffle task.
+    rows = raw_frame_rows(face_frames, accepted).select(
+        "upload_id", "sheet_row", "athlete", "video_time", *MEASURES)
+    return first_per_key(rows, ["upload_id", "sheet_row"]).select(
         F.col("upload_id").cast("long").alias("upload_id"),
         F.col("sheet_row").cast("int").alias("sheet_row"),
         F.col("athlete").alias("subject"),
         video_time_us("video_time").alias("t_us"),
         *[measure_value(m).alias(m) for m in MEASURES],
     )
-    return first_per_key(typed, ["upload_id", "sheet_row"])
 
 
 def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

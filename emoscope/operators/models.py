@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emoscope.operators.ranking import hash_rank
-from emoscope.session import reliable_checkpoint
+from emoscope.session import materialize
 
 FEATURES = ["valence_survey", "arousal_survey"]
 TARGETS = ["valence", "arousal"]
@@ -252,7 +252,7 @@ class ClosedFormModel:
 def holdout_predictions(rows: DataFrame, estimator: str, targets=TARGETS,
                         test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit on the train side, predict the test side; one row per (target, test row)."""
-    split = reliable_checkpoint(holdout_split(rows, test_share, seed))
+    split = materialize(holdout_split(rows, test_share, seed))
     outs = []
     for target in targets:
         long_rows = long_targets(split.select(*rows.columns, "side"), [target])
@@ -298,7 +298,7 @@ def fold_predictions(folded: DataFrame, estimator: str, targets=TARGETS,
     if estimator in ("linear", "ridge"):
         return _closed_fold_predictions(long_rows, 0.0 if estimator == "linear" else 1.0) \
             .select("target", "fold", *ROW_KEY, "y", "predicted")
-    long_rows = reliable_checkpoint(long_rows)
+    long_rows = materialize(long_rows)
     keys = long_rows.select("target", "fold").distinct().orderBy("target", "fold").collect()
 
     def one(key):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emoscope.session import reliable_checkpoint
+from emoscope.session import materialize
 
 _SIGN_BIT = -9223372036854775808
 
@@ -39,7 +39,7 @@ def row_rank(df: DataFrame, order_col: str, rank_col: str = "rank",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = reliable_checkpoint(
+    ranged = materialize(
         df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
     )
     offsets = _offsets(ranged, "_part")

@@ -9,7 +9,7 @@ from emoscope.operators import classify, cluster, compare, evaluate, explain, in
 from emoscope.plans import refresh
 from emoscope.plans.study import Study
 from emoscope.streaming import ingest as stream
-from emoscope.session import reliable_checkpoint
+from emoscope.session import materialize
 
 
 def current_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,7 +230,7 @@ def _training(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint runs the ingest pipeline once and cuts the lineage, so a lost
     executor re-reads files instead of re-running ingest.
     """
-    return reliable_checkpoint(models.training_rows(Study(spark, folder).paired))
+    return materialize(models.training_rows(Study(spark, folder).paired))
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,13 +302,13 @@ def shapley_values(spark: SparkSession, folder: str, estimator: str = "forest")
 
 def agreement_classifier(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rows = reliable_checkpoint(classify.agreement_rows(s.paired, s.agreement))
+    rows = materialize(classify.agreement_rows(s.paired, s.agreement))
     return classify.fit_agreement_classifier(rows)
 
 
 def error_classifier(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
-    rows = reliable_checkpoint(classify.error_rows(s.paired, compare.error_labels(s.paired)))
+    rows = materialize(classify.error_rows(s.paired, compare.error_labels(s.paired)))
     return classify.fit_error_classifier(rows)
 
 
@@ -317,7 +317,7 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_subjects(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    return cluster.cluster_subjects(reliable_checkpoint(_points(spark, folder)), k)
+    return cluster.cluster_subjects(materialize(_points(spark, folder)), k)
 
 
 def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,10 @@
                                      └► ids ──────────────┘
     self_reports ─► survey ─► paired          image_norms ─► norms ─► compared
 
-Each attribute is a ``DataFrame`` built on first use; nothing runs until an
-action. Spark reuses identical exchanges inside one query, so a table read
-by several branches (the accepted-upload list, for example) is computed once
-per query.
+Each attribute is a ``DataFrame`` built on first use. Only the quarantine
+list of refused uploads is materialised eagerly (it is small and everything
+depends on it); the rest runs when an action asks for it, and Spark reuses
+identical exchanges inside one query.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emoscope.operators import align, compare, ingest
+from emoscope.session import materialize
 from emoscope.sources.tables import RawTables, read_study_tables
 
 
@@ -37,7 +38,12 @@ class Study:
 
     @cached_property
     def rejections(self) -> DataFrame:
-        return ingest.upload_rejections(self.current, self.raw.face_frames)
+        """The quarantine list, written once to the checkpoint folder.
+
+        It has at most one row per upload, and every other table depends on
+        it; materialising it keeps the refusal scan out of every later plan.
+        """
+        return materialize(ingest.upload_rejections(self.current, self.raw.face_frames))
 
     @cached_property
     def accepted(self) -> DataFrame:

@@ -36,6 +36,7 @@ from emoscope.operators.ranking import row_rank
 from emoscope.session import checkpoint_dir
 from emoscope.sources.tables import read_table, table_path
 
+
 def stream_path(folder: str, name: str) -> str:
     """Streaming source path of table ``name``: its folder, or a glob naming only its file."""
     path = table_path(folder, name)
