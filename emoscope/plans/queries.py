@@ -4,6 +4,7 @@ holds the raw tables, and returns a lazy ``DataFrame``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emoscope.operators import (
     classify,
@@ -99,7 +100,7 @@ def norm_distance_by_subject(spark: SparkSession, folder: str) -> DataFrame:
 
 def norm_distance_by_stimulus(spark: SparkSession, folder: str) -> DataFrame:
     """Per image: mean distance of face and self-report to its normative rating."""
-    return compare.norm_distance_by_stimulus(Study(spark, folder).compared)
+    return compare.norm_distance_by_stimulus(Study(spark, folder).compared).orderBy("stimulus")
 
 
 def quadrant_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,7 +201,8 @@ def expressive_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def subject_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Valence and arousal of every named clean frame over video time, unsmoothed."""
-    return profiles.subject_timeline(Study(spark, folder).tagged)
+    return profiles.subject_timeline(Study(spark, folder).tagged).orderBy(
+        "subject", "upload_id", "sheet_row")
 
 
 def subject_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,7 +216,8 @@ def athlete_report(spark: SparkSession, folder: str, subject: str | None = None,
     s = Study(spark, folder)
     if subject is None and subject_id is None:
         subject_id = 1
-    return profiles.athlete_report(s.tagged, s.ids, subject=subject, subject_id=subject_id)
+    return profiles.order_by_stimulus(
+        profiles.athlete_report(s.tagged, s.ids, subject=subject, subject_id=subject_id))
 
 
 def subject_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,7 +292,8 @@ def misclassified_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Misclassified rows counted per athlete and per image."""
-    return evaluate.error_counts(evaluate.misclassified_rows(_scored(spark, folder)))
+    counts = evaluate.error_counts(evaluate.misclassified_rows(_scored(spark, folder)))
+    return counts.orderBy(F.desc("n_errors"), "by", "value")
 
 
 def predicted_high_errors(spark: SparkSession, folder: str) -> DataFrame:
