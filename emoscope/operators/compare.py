@@ -83,11 +83,11 @@ def attach_norms(df: DataFrame, norms: DataFrame) -> DataFrame:
     return j.drop("stimulus_key")
 
 
-def compare_sources(paired: DataFrame, norms: DataFrame, ids: DataFrame) -> DataFrame:
-    """Paired rows with their image's norm, distances to it and the subject id."""
-    j = attach_norms(paired, norms).join(ids.select("subject", "subject_id"), "subject", "left")
+def norm_comparison(paired: DataFrame, norms: DataFrame) -> DataFrame:
+    """Paired rows with their image's norm and the distances of both points to it."""
+    j = attach_norms(paired, norms)
     return j.select(
-        "subject", "subject_id", "stimulus", "survey_upload_id", "survey_row",
+        "subject", "stimulus", "survey_upload_id", "survey_row",
         "valence", "arousal", "valence_survey", "arousal_survey",
         "valence_norm", "arousal_norm",
         euclid("valence", "arousal", "valence_norm", "arousal_norm").alias("dist_measured_norm"),
@@ -96,6 +96,12 @@ def compare_sources(paired: DataFrame, norms: DataFrame, ids: DataFrame) -> Data
     )
 
 
+def compare_sources(paired: DataFrame, norms: DataFrame, ids: DataFrame) -> DataFrame:
+    """Paired rows with their image's norm, distances to it and the subject id."""
+    j = norm_comparison(paired, norms).join(ids.select("subject", "subject_id"), "subject", "left")
+    return j.select(*COMPARED_COLUMNS)
+
+
 def norm_distance_by_subject(compared: DataFrame, ids: DataFrame) -> DataFrame:
     """Per subject, mean distances of the face and of the self-report to the norm."""
     agg = compared.groupBy("subject").agg(

@@ -95,12 +95,12 @@ def norm_distance_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     distances of both.
     """
     s = Study(spark, folder)
-    return compare.norm_distance_by_subject(s.compared, s.ids)
+    return compare.norm_distance_by_subject(s.norm_compared, s.ids)
 
 
 def norm_distance_by_stimulus(spark: SparkSession, folder: str) -> DataFrame:
     """Per image: mean distance of face and self-report to its normative rating."""
-    return compare.norm_distance_by_stimulus(Study(spark, folder).compared).orderBy("stimulus")
+    return compare.norm_distance_by_stimulus(Study(spark, folder).norm_compared).orderBy("stimulus")
 
 
 def quadrant_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +123,7 @@ def quadrant_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_quadrants(spark: SparkSession, folder: str) -> DataFrame:
     """Long quadrant labels of the measured, survey and norm point of every compared row."""
-    return compare.source_quadrants(Study(spark, folder).compared)
+    return compare.source_quadrants(Study(spark, folder).norm_compared)
 
 
 def error_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,14 +138,14 @@ def discrepancies(spark: SparkSession, folder: str) -> DataFrame:
 
 def stimulus_consensus(spark: SparkSession, folder: str) -> DataFrame:
     """Per image: mean, maximum and minimum of measured, survey and norm values."""
-    return compare.stimulus_consensus(Study(spark, folder).compared)
+    return compare.stimulus_consensus(Study(spark, folder).norm_compared)
 
 
 def consensus_long(spark: SparkSession, folder: str) -> DataFrame:
     """The per-image consensus in long form (image, statistic, dimension, source, value) for
     charts.
     """
-    return compare.consensus_long(compare.stimulus_consensus(Study(spark, folder).compared))
+    return compare.consensus_long(compare.stimulus_consensus(Study(spark, folder).norm_compared))
 
 
 def sources_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,14 +164,14 @@ def aggregation_validation(spark: SparkSession, folder: str) -> DataFrame:
     """How well per-image means and peaks of face and survey track the norms: correlation and
     MAE per method.
     """
-    return compare.aggregation_validation(Study(spark, folder).compared)
+    return compare.aggregation_validation(Study(spark, folder).norm_compared)
 
 
 def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per athlete and pair of sources: correlation (0 when undefined) and MAE for valence and
     arousal.
     """
-    return compare.source_agreement(Study(spark, folder).compared)
+    return compare.source_agreement(Study(spark, folder).norm_compared)
 
 
 def emotion_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +228,7 @@ def subject_overview(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.subject_overview(
         s.ids, profiles.subject_scope_stats(s.tagged, s.ids),
         compare.agreement_rate(s.agreement, s.ids), compare.regulation_index(s.paired),
-        compare.norm_distance_by_subject(s.compared, s.ids))
+        compare.norm_distance_by_subject(s.norm_compared, s.ids))
 
 
 def stimulus_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +236,7 @@ def stimulus_overview(spark: SparkSession, folder: str) -> DataFrame:
     the norm.
     """
     s = Study(spark, folder)
-    return profiles.stimulus_overview(s.raw.stimulus_windows, s.cells, s.paired, s.compared,
+    return profiles.stimulus_overview(s.raw.stimulus_windows, s.cells, s.paired, s.norm_compared,
                                       s.agreement)
 
 

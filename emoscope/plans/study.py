@@ -77,6 +77,11 @@ class Study:
     def paired(self) -> DataFrame:
         return compare.pair_survey(self.cells, self.survey)
 
+    @cached_property
+    def norm_compared(self) -> DataFrame:
+        """Compared rows without the subject id, for jobs that do not show it."""
+        return compare.norm_comparison(self.paired, self.norms)
+
     @cached_property
     def compared(self) -> DataFrame:
         return compare.compare_sources(self.paired, self.norms, self.ids)
