@@ -22,6 +22,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -126,24 +127,10 @@ class ClassModel:
         """One gradient step; each feature moves by the mean error of its tokens."""
         error = self.probabilities(features)
         error[np.arange(len(classes)), classes] -= 1
-        flat = features.ravel().astype(np.uint16)
-        order = np.argsort(flat, kind="stable")
-        flat = flat[order]
-        first = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
-        met = np.diff(np.r_[first, len(flat)])
-        total = np.add.reduceat(error.take(order % len(classes), axis=0), first, axis=0)
-        self.weights[flat[first]] -= total * (STEP / (met + DAMPING))[:, None].astype(np.float32)
-
-
-def _slices(batches: Iterator[pa.RecordBatch], chars: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Batches cut so that each holds little more than ``chars`` characters."""
-    for batch, texts in rows_and_texts(batches):
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size > chars or i + 1 == len(texts):
-                yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-                start, size = i + 1, 0
+        flat = features.ravel()
+        met = np.bincount(flat, minlength=FEATURES)
+        total = np.stack([np.bincount(flat, np.tile(e, len(features)), FEATURES) for e in np.ascontiguousarray(error.T)])
+        self.weights -= (total * (STEP / (met + DAMPING))).T.astype(np.float32)
 
 
 def _fit(training: DataFrame, listed: WordList, bias: np.ndarray) -> tuple[ClassModel, np.ndarray]:
@@ -159,7 +146,7 @@ def _fit(training: DataFrame, listed: WordList, bias: np.ndarray) -> tuple[Class
         listed, bias = shared.value
         model, met = ClassModel(bias), np.zeros(FEATURES)
         counts = np.zeros(-(-listed.size // CLASSES) * CLASSES)
-        for _, texts in _slices(batches):
+        for _, texts in rows_and_texts(batches):
             _, numbers, starts = listed.tokens(texts)
             features, classes = context_features(numbers, starts), listed.classes[numbers]
             met += np.bincount(features.ravel(), minlength=FEATURES)
@@ -202,7 +189,7 @@ def _score_rows(docs: DataFrame, listed: WordList, model: ClassModel, counts: np
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, model, share, base, known = shared.value
         row = TaskContext.get().partitionId() << 36
-        for batch, texts in _slices(batches):
+        for batch, texts in rows_and_texts(batches):
             parsed, numbers, starts = listed.tokens(texts)
             features, classes = context_features(numbers, starts), listed.classes[numbers]
             score = share[numbers]
@@ -212,7 +199,8 @@ def _score_rows(docs: DataFrame, listed: WordList, model: ClassModel, counts: np
             rare = numbers >= listed.size
             sums = [np.add.reduceat(x, starts) for x in
                     (np.ones(len(numbers)), known[numbers], rare.astype(float), base[numbers], score)]
-            found = [Counter(w for w in ws if w not in listed) for ws in parsed]
+            found = [Counter(compress(ws, rare[start:start + len(ws)].tolist()))
+                     for start, ws in zip(starts.tolist(), parsed)]
             rows = np.arange(row, row + len(texts))
             per_doc = [len(f) for f in found]
             trained = batch.column(batch.schema.get_field_index("trained")).to_numpy(zero_copy_only=False)

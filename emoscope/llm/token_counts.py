@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emoscope.llm.batches import id_and_text, rows_and_texts
-from emoscope.llm.tokens import TOGETHER
 
 #: How SentencePiece writes a space.
 SPACE = "▁"
@@ -54,7 +53,7 @@ def whole_tokens(model: bytes) -> tuple[str, ...]:
 class TokenCounter:
     """Counts tokens word by word; the memory is emptied at ``limit`` words."""
 
-    def __init__(self, model: bytes, whole: tuple[str, ...], limit: int = 1_000_000):
+    def __init__(self, model: bytes, whole: tuple[str, ...], limit: int = 400_000):
         self._processor = _load(model)
         self._whole = dict.fromkeys([" " + w for w in whole], 1) | {" ": 1}
         self._limit = limit
@@ -63,17 +62,8 @@ class TokenCounter:
         self._starts = np.array([p.startswith(SPACE) for p in pieces])
 
     def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text."""
-        counts, parts, size = [], [], 0
-        for text in texts:
-            parts.append(WORD.findall(" " + text.replace(SPACE, " ")) if text else [])
-            size += len(text)
-            if size > TOGETHER:
-                counts += self._sums(parts)
-                parts, size = [], 0
-        return counts + self._sums(parts)
-
-    def _sums(self, parts: list[list[str]]) -> list[int]:
+        """The number of tokens of each text; their words are looked up together."""
+        parts = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
         if len(self._known) > self._limit:
             self._known = dict(self._whole)
         known = self._known

@@ -10,8 +10,6 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-#: Bytes of text whose words are looked up together.
-TOGETHER = 1 << 21
 #: Marks the last token of a word in the vocabulary.
 WORD_END = "</w>"
 #: Words with these go through the whole tokenizer: special tokens, characters that libraries
@@ -35,7 +33,7 @@ class WordTokenizer:
     memory is emptied at ``limit`` words, which bounds it whatever the input.
     """
 
-    def __init__(self, definition: str, limit: int = 1_000_000):
+    def __init__(self, definition: str, limit: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
@@ -60,19 +58,12 @@ class WordTokenizer:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        encoded, parts, size = [], [], 0
+        """The ids of each text; their words are looked up together."""
+        parts = []
         for text in texts:
             data = text.encode("utf-8")
             # Special tokens are told by their case, so a text that may hold one keeps its own.
             parts.append((data if b"<|" in data else data.lower()).split())
-            size += len(data)
-            if size > TOGETHER:
-                encoded += self._join(parts)
-                parts, size = [], 0
-        return encoded + self._join(parts)
-
-    def _join(self, parts: list[list[bytes]]) -> list[bytes]:
         words = self._words
         if len(words) > self._limit:
             words.clear()
