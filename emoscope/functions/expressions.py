@@ -43,9 +43,9 @@ WHITESPACE_CHARS = (
 )
 
 # H:M:S.F with one or two digits per field and at least one fraction digit.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]+)$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\.([0-9]+)\z"
 # The same shape with hours 0-23 and minutes and seconds 0-59.
-VALID_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\.[0-9]+$"
+VALID_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]\.[0-9]+\z"
 
 # A plain decimal number: optional sign, digits, optional point and digits,
 # optional exponent. No decimal comma, no NaN or infinity words.

@@ -1,0 +1,93 @@
+"""Gradient-boosted regression trees for squared loss, from cell sums.
+
+With squared loss a tree only needs, for every combination of feature values,
+the number of rows and the sum of their targets: all rows of a cell have the
+same prediction, hence the same residual sum up to that. One aggregate over all
+rows gives these cells. Features are rounded to ``BIN_WIDTH`` and limited to
+-1..1, so there are at most 257 x 257 cells per target and part, however many
+rows there are. Each model is then grown from its cells in a task of its own,
+and models for all targets and folds run side by side.
+
+Boosting starts from the mean of the training rows, and every tree, the first
+included, is shrunk by the learning rate.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BIN_WIDTH = 1 / 128
+#: Trees, their depth and learning rate, by estimator name.
+SETTINGS = {"boosted": (100, 3, 0.1), "deep_boosted": (100, 6, 0.3)}
+
+
+def _best_split(bins: np.ndarray, n: np.ndarray, residual: np.ndarray) -> tuple[float, int, int]:
+    """The gain, feature and bin of the split (bin or less goes left) that lowers the squared error most."""
+    best = (0.0, -1, 0)
+    whole, count = residual.sum(), n.sum()
+    for feature in range(bins.shape[1]):
+        left_n = np.cumsum(np.bincount(bins[:, feature], n))
+        left_sum = np.cumsum(np.bincount(bins[:, feature], residual))
+        inner = np.flatnonzero((left_n > 0) & (left_n < count))
+        if not len(inner):
+            continue
+        a, s = left_n[inner], left_sum[inner]
+        gain = s ** 2 / a + (whole - s) ** 2 / (count - a) - whole ** 2 / count
+        i = int(gain.argmax())
+        if gain[i] > best[0] + 1e-12:
+            best = (float(gain[i]), feature, int(inner[i]))
+    return best
+
+
+def _tree(bins: np.ndarray, n: np.ndarray, residual: np.ndarray, depth: int) -> np.ndarray:
+    """The mean residual of each cell's leaf. Cells without rows follow the splits of the others."""
+    value = np.full(len(n), residual.sum() / n.sum())
+    if depth:
+        _, feature, at = _best_split(bins, n, residual)
+        if feature >= 0:
+            left = bins[:, feature] <= at
+            for side in (left, ~left):
+                value[side] = _tree(bins[side], n[side], residual[side], depth - 1)
+    return value
+
+
+def boost(bins: np.ndarray, n: np.ndarray, total: np.ndarray, trees: int, depth: int, rate: float) -> np.ndarray:
+    """Predictions for cells with ``n`` training rows whose targets sum to ``total``; NaN without any rows."""
+    if not n.sum():
+        return np.full(len(n), np.nan)
+    predicted = np.full(len(n), total.sum() / n.sum())
+    for _ in range(trees):
+        predicted += rate * _tree(bins, n, total - n * predicted, depth)
+    return predicted
+
+
+def boosted_predictions(rows: DataFrame, estimator: str, features: list[str], part: str, held_out: list) -> DataFrame:
+    """``rows`` (target, y, features, part) whose part is in ``held_out``, with ``predicted``.
+
+    Each of these parts is predicted by a model that learns from all other parts.
+    """
+    trees, depth, rate = SETTINGS[estimator]
+    edge = round(1 / BIN_WIDTH)
+    binned = rows.withColumns({
+        f"_b{i}": F.greatest(F.lit(0), F.least(F.lit(2 * edge), F.round(F.col(c) / BIN_WIDTH) + edge)).cast("int")
+        for i, c in enumerate(features)})
+    names = [f"_b{i}" for i in range(len(features))]
+    cells = binned.groupBy("target", part, *names).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"))
+    learns = F.col(part) != F.col("_model")
+    training = cells.withColumn("_model", F.explode(F.array(*map(F.lit, held_out)))).groupBy(
+        "target", "_model", *names).agg(F.sum(F.when(learns, F.col("n")).otherwise(0)).alias("n"),
+                                        F.sum(F.when(learns, F.col("total")).otherwise(0.0)).alias("total"))
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        out = group[["target", "_model", *names]].copy()
+        out["predicted"] = boost(group[names].to_numpy(), group["n"].to_numpy(float), group["total"].to_numpy(float),
+                                 trees, depth, rate)
+        return out
+
+    kind = dict(rows.dtypes)[part]
+    schema = f"target string, _model {kind}, " + ", ".join(f"{c} int" for c in names) + ", predicted double"
+    fitted = training.groupBy("target", "_model").applyInPandas(fit, schema).withColumnRenamed("_model", part)
+    return binned.join(fitted, ["target", part, *names]).drop(*names)

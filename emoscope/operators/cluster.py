@@ -29,6 +29,10 @@ from emoscope.functions.expressions import quadrant
 from emoscope.operators.ranking import seeded_hash
 
 POINT = ["valence", "arousal"]
+#: Grid steps in each direction for the silhouette estimate.
+GRID = 100
+#: Mean distance of two points of a round cloud, in units of the root of its summed variances.
+SPREAD_TO_DISTANCE = math.sqrt(math.pi / 2)
 
 
 def profile_points(profile: DataFrame) -> DataFrame:
@@ -64,6 +68,9 @@ def cluster_subjects(points: DataFrame, k: int = 3, seed: int = 42,
     """
     if not 2 <= k <= 5:
         raise ValueError("k must lie in 2..5")
+    if points.isEmpty():
+        return points.select("subject", F.lit(None).cast("int").alias("cluster"),
+                             F.lit(None).cast("string").alias("label"), *POINT)
     data = VectorAssembler(inputCols=POINT, outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0).fit(data)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
@@ -166,27 +173,56 @@ def silhouette_score(assigned: DataFrame, tile_size: int = 2000, seed: int = 42)
         F.lit(n).cast("long").alias("n_subjects"), n_clusters.cast("long").alias("n_clusters"))
 
 
-def silhouette_estimate(assigned: DataFrame, max_points: int = 2000, tile_size: int = 2000,
-                        seed: int = 42) -> DataFrame:
-    """Silhouette estimated from a seeded sample of at most ``max_points`` points.
+def silhouette_estimate(assigned: DataFrame) -> DataFrame:
+    """Silhouette from a fine grid of the plane, for clusterings of any size.
 
-    Each sampled point is compared with every member of every cluster, so its
-    s is exact; only the choice of points is sampled. With no more points than
-    ``max_points`` the result is exact.
+    Each cluster's points are summed up by grid cell: how many, their mean and
+    their spread. Every cell is then scored against all cells, with each cell's
+    points at its mean, and within a cell at the mean distance that the spread
+    implies. All subjects enter; the work beyond one aggregate depends on the
+    number of occupied cells only, of which there are at most GRID x GRID for
+    each cluster. Points that lie alone in their cells are scored exactly.
     """
-    pts = assigned.select("subject", "cluster", *POINT).persist()
-    n = pts.count()
-    n_clusters = pts.select(F.count_distinct("cluster")).scalar()
-    fraction = min(1.0, max_points / max(n, 1))
-    # Keep a point when its seeded hash falls in the lowest ``fraction`` of the range.
-    cut = -(2 ** 63) + int(fraction * (2 ** 64 - 1))
-    sample = pts if fraction >= 1.0 else pts.filter(seeded_hash(seed + 1, "subject") <= F.lit(cut))
-    sums = _distance_sums(sample, pts, _tiles(n, tile_size), seed)
-    scores = _scores(sums)
-    return scores.agg(F.avg("s").alias("_s"), F.count(F.lit(1)).alias("sampled")).select(
-        F.when(n_clusters >= 2, F.col("_s")).alias("silhouette"),
-        F.lit(n).cast("long").alias("n_subjects"), n_clusters.cast("long").alias("n_clusters"),
-        "sampled")
+    v, a = map(F.col, POINT)
+    low_v, high_v, low_a, high_a, n, n_clusters = assigned.agg(
+        F.min(v), F.max(v), F.min(a), F.max(a), F.count(F.lit(1)), F.count_distinct("cluster")).first()
+
+    def step(value: F.Column, low: float, high: float) -> F.Column:
+        return F.least(F.floor((value - low) / max((high - low) / GRID, 1e-12)), F.lit(GRID - 1))
+
+    spread = F.coalesce(F.var_samp(v), F.lit(0.0)) + F.coalesce(F.var_samp(a), F.lit(0.0))
+    cells = assigned.groupBy("cluster", step(v, low_v or 0.0, high_v or 0.0).alias("i"),
+                             step(a, low_a or 0.0, high_a or 0.0).alias("j")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.avg(v).alias("v"), F.avg(a).alias("a"),
+        F.sqrt(spread).alias("spread")).select("cluster", "n", "v", "a", "spread")
+    table = cells.toPandas()
+    number = {c: i for i, c in enumerate(table["cluster"].unique())}
+    of_cluster = table["cluster"].map(number).to_numpy(int)
+    members = np.zeros((len(table), len(number)))
+    members[np.arange(len(table)), of_cluster] = table["n"]
+    points, sizes = table[["v", "a"]].to_numpy(float), members.sum(axis=0)
+
+    def score(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                some = batch.iloc[at:at + 256]
+                own = some["cluster"].map(number).to_numpy(int)
+                near = np.hypot(*(some[["v", "a"]].to_numpy(float)[:, None] - points).transpose(2, 0, 1)) @ members
+                rows = np.arange(len(some))
+                near[rows, own] += (some["n"] - 1) * some["spread"] * SPREAD_TO_DISTANCE
+                inner = near[rows, own] / np.maximum(sizes[own] - 1, 1)
+                near = near / sizes
+                near[rows, own] = np.inf
+                outer = near.min(axis=1)
+                most = np.maximum(inner, outer)
+                s = np.where((sizes[own] > 1) & (most > 0) & np.isfinite(most), (outer - inner) / np.where(most > 0, most, 1), 0)
+                yield pd.DataFrame({"weighted": s * some["n"].to_numpy()})
+
+    scores = cells.repartition(max(1, len(table) // 1024)).mapInPandas(score, "weighted double")
+    return scores.agg(F.sum("weighted").alias("total")).select(
+        F.when(F.lit(n_clusters >= 2), F.col("total") / max(n, 1)).alias("silhouette"),
+        F.lit(n).cast("long").alias("n_subjects"), F.lit(n_clusters).cast("long").alias("n_clusters"),
+        F.lit(n).cast("long").alias("sampled"))
 
 
 # ---------------------------------------------------------------------------

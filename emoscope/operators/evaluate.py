@@ -158,32 +158,24 @@ def roc_curve(scored: DataFrame) -> DataFrame:
     """False- and true-positive rates at each distinct score, from (0, 0).
 
     An inner point is dropped when its steps in both counts from the previous
-    point equal the steps to the next point; first and last points stay.
+    point equal the steps to the next point; first and last points stay. The
+    point (0, 0) is put in front after that.
     """
     counts = materialize(_score_counts(scored))
-    cum = running_sums(counts, "_key", ["pos", "neg"])
-    points = cum.select(
+    last, n_pos, n_neg = counts.agg(F.count(F.lit(1)), F.sum("pos"), F.sum("neg")).first()
+    points = materialize(running_sums(counts, "_key", ["pos", "neg"]).select(
         (F.col("order_pos") + 1).alias("idx"), F.col("score").alias("threshold"),
-        F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"))
-    origin = counts.agg(F.count(F.lit(1)).alias("_n")).select(
-        F.lit(0).cast("long").alias("idx"), F.lit(float("inf")).alias("threshold"),
-        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
-    pts = points.unionByName(origin)
-    last_idx = counts.select(F.count(F.lit(1))).scalar()
-    prev = pts.select((F.col("idx") + 1).alias("idx"), F.col("fp").alias("pfp"),
-                      F.col("tp").alias("ptp"))
-    nxt = pts.select((F.col("idx") - 1).alias("idx"), F.col("fp").alias("nfp"),
-                     F.col("tp").alias("ntp"))
-    j = pts.join(prev, "idx", "left").join(nxt, "idx", "left")
-    straight = ((F.col("fp") - F.col("pfp")) == (F.col("nfp") - F.col("fp"))) & \
-               ((F.col("tp") - F.col("ptp")) == (F.col("ntp") - F.col("tp")))
-    keep = (F.col("idx") == 0) | (F.col("idx") == last_idx) | ~F.coalesce(straight, F.lit(False))
-    n_pos = scored.filter(F.col("score").isNotNull()).select(F.count_if(F.col("label") == 1)).scalar()
-    n_neg = scored.filter(F.col("score").isNotNull()).select(F.count_if(F.col("label") != 1)).scalar()
-    return j.filter(keep).select(
+        F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"), "pos", "neg"))
+    # A point's steps are its own counts, so only the next point's counts are needed.
+    following = points.select((F.col("idx") - 1).alias("idx"), F.col("pos").alias("npos"), F.col("neg").alias("nneg"))
+    straight = (F.col("pos") == F.col("npos")) & (F.col("neg") == F.col("nneg"))
+    kept = points.join(following, "idx", "left").where((F.col("idx") == 1) | (F.col("idx") == last) | ~straight)
+    origin = scored.sparkSession.range(1).select(
+        F.lit(float("inf")).alias("threshold"), F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
+    return kept.select("threshold", "fp", "tp").unionByName(origin).select(
         "threshold",
-        F.try_divide(F.col("fp").cast("double"), n_neg).alias("fpr"),
-        F.try_divide(F.col("tp").cast("double"), n_pos).alias("tpr"),
+        F.try_divide(F.col("fp").cast("double"), F.lit(n_neg or 0)).alias("fpr"),
+        F.try_divide(F.col("tp").cast("double"), F.lit(n_pos or 0)).alias("tpr"),
     )
 
 
@@ -372,20 +364,24 @@ SELECT threshold, fp / (SELECT count(*) FILTER (WHERE label <> 1) FROM scored
        tp / (SELECT count(*) FILTER (WHERE label = 1) FROM scored
              WHERE score IS NOT NULL) AS tpr
 FROM (
-  SELECT *, lag(fp) OVER w AS pfp, lead(fp) OVER w AS nfp,
-         lag(tp) OVER w AS ptp, lead(tp) OVER w AS ntp,
-         row_number() OVER w AS rn, count(*) OVER () AS cnt
+  SELECT threshold, fp, tp
   FROM (
-    SELECT 'infinity'::DOUBLE AS threshold, 0 AS fp, 0 AS tp
-    UNION ALL
-    SELECT score, sum(neg) OVER (ORDER BY score DESC), sum(pos) OVER (ORDER BY score DESC)
-    FROM (SELECT score, count(*) FILTER (WHERE label = 1) AS pos,
-                 count(*) FILTER (WHERE label <> 1) AS neg
-          FROM scored WHERE score IS NOT NULL GROUP BY score) g
-  ) pts
-  WINDOW w AS (ORDER BY threshold DESC)
-) t
-WHERE rn = 1 OR rn = cnt OR NOT (fp - pfp = nfp - fp AND tp - ptp = ntp - tp)""")
+    SELECT *, lag(fp) OVER w AS pfp, lead(fp) OVER w AS nfp,
+           lag(tp) OVER w AS ptp, lead(tp) OVER w AS ntp,
+           row_number() OVER w AS rn, count(*) OVER () AS cnt
+    FROM (
+      SELECT score AS threshold, sum(neg) OVER (ORDER BY score DESC) AS fp,
+             sum(pos) OVER (ORDER BY score DESC) AS tp
+      FROM (SELECT score, count(*) FILTER (WHERE label = 1) AS pos,
+                   count(*) FILTER (WHERE label <> 1) AS neg
+            FROM scored WHERE score IS NOT NULL GROUP BY score) g
+    ) pts
+    WINDOW w AS (ORDER BY threshold DESC)
+  ) t
+  WHERE rn = 1 OR rn = cnt OR NOT (fp - pfp = nfp - fp AND tp - ptp = ntp - tp)
+  UNION ALL
+  SELECT 'infinity'::DOUBLE, 0, 0
+) kept""")
 MISCLASSIFIED_ROWS_SQL = _sql("""
 SELECT subject, stimulus, survey_upload_id, survey_row, label, prediction
 FROM scored WHERE label <> prediction""")

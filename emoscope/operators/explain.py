@@ -45,10 +45,13 @@ def shapley_values(rows: DataFrame, estimator: str = "forest", targets=TARGETS,
                    seed: int = 42) -> DataFrame:
     """Base value, per-feature contributions and prediction for every test row."""
     split = materialize(holdout_split(rows, test_share, seed))
+    if split.isEmpty():
+        nothing = ["base", "phi_valence_survey", "phi_arousal_survey", "prediction"]
+        return long_targets(split, targets).select(
+            "target", *ROW_KEY, *[F.lit(None).cast("double").alias(c) for c in nothing])
     outs = []
     for target in targets:
-        long_rows = split.select(*ROW_KEY, "side").join(
-            long_targets(split.drop("side"), [target]), ROW_KEY)
+        long_rows = long_targets(split, [target], ("side",))
         train = long_rows.filter(F.col("side") == "train")
         test = long_rows.filter(F.col("side") == "test")
         model = make_estimator(estimator, seed).fit(train)

@@ -14,20 +14,22 @@ Scale notes
   aggregate per (target, fold) yields the sufficient statistics; the model of
   fold f uses the totals minus fold f, so all ten cross-validation fits cost a
   single pass over the rows.
-* Tree ensembles run on MLlib (distributed tree growth). Cross-validation fits
-  the folds concurrently from a small thread pool; each fit is itself a
-  distributed Spark job.
+* Boosted trees grow from per-cell sums (:mod:`emoscope.operators.boosting`);
+  one aggregate over the rows serves every fold.
+* The random forest runs on MLlib. Cross-validation fits its folds concurrently
+  from a small thread pool; each fit is itself a distributed Spark job.
 """
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emoscope.operators.boosting import SETTINGS, boosted_predictions
 from emoscope.operators.ranking import hash_rank
 from emoscope.session import materialize
 
@@ -46,13 +48,13 @@ def training_rows(paired: DataFrame) -> DataFrame:
     return paired.filter(cond).select("subject", "stimulus", *ROW_KEY, *cols)
 
 
-def long_targets(rows: DataFrame, targets=TARGETS) -> DataFrame:
-    """One row per (target, training row) with the target value in ``y``."""
+def long_targets(rows: DataFrame, targets=TARGETS, keep: tuple = ()) -> DataFrame:
+    """One row per (target, training row) with the target value in ``y`` and the columns ``keep``."""
     t = F.explode(F.array(*[
         F.struct(F.lit(name).alias("target"), F.col(name).alias("y")) for name in targets
     ])).alias("t")
-    return rows.select("subject", "stimulus", *ROW_KEY, *FEATURES, t).select(
-        "t.target", "subject", "stimulus", *ROW_KEY, *FEATURES, "t.y")
+    return rows.select("subject", "stimulus", *ROW_KEY, *FEATURES, *keep, t).select(
+        "t.target", "subject", "stimulus", *ROW_KEY, *FEATURES, *keep, "t.y")
 
 
 def holdout_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -78,6 +80,9 @@ def assign_folds(rows: DataFrame, k: int = 10, seed: int = 42) -> DataFrame:
 _STAT_COLS = ["n", "s1", "s2", "sy", "s11", "s22", "s12", "s1y", "s2y", "syy"]
 
 
+COEFFICIENTS = ["intercept", "coef_valence_survey", "coef_arousal_survey"]
+
+
 def _stats(df: DataFrame, keys: list[str]) -> DataFrame:
     x1, x2, y = F.col(FEATURES[0]), F.col(FEATURES[1]), F.col("y")
     return df.groupBy(*keys).agg(
@@ -111,7 +116,18 @@ def _solve(alpha: float, unique_only: bool) -> list:
 
 def _fit_closed(long_rows: DataFrame, alpha: float) -> DataFrame:
     stats = _stats(long_rows, ["target"])
-    return stats.select("target", "n", *_solve(alpha, unique_only=alpha == 0.0))
+    coefficients = _solve(alpha, unique_only=alpha == 0.0)
+    if alpha == 0.0:
+        # Rounding can hide that a feature is constant from the determinant.
+        ranges = long_rows.groupBy("target").agg(*[
+            f(c).alias(f"_{f.__name__}{i}") for i, c in enumerate(FEATURES) for f in (F.min, F.max)])
+        varied = (F.col("_min0") < F.col("_max0")) & (F.col("_min1") < F.col("_max1"))
+        fitted = stats.select("target", "n", *coefficients).join(ranges, "target").select(
+            "target", "n", *[F.when(varied, F.col(c)).alias(c) for c in COEFFICIENTS])
+    else:
+        fitted = stats.select("target", "n", *coefficients)
+    both = long_rows.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, TARGETS))).alias("target"))
+    return both.join(fitted, "target", "left").withColumn("n", F.coalesce("n", F.lit(0)))
 
 
 def fit_linear(rows: DataFrame) -> DataFrame:
@@ -142,8 +158,7 @@ def _fold_stats(folded_long: DataFrame) -> DataFrame:
 
 def baseline_mae(folded: DataFrame, targets=TARGETS) -> DataFrame:
     """Per (target, fold): the mean target of the other folds and its MAE on the fold."""
-    long_rows = long_targets(folded.select("fold", *folded.columns), targets)
-    long_rows = folded.select(*ROW_KEY, "fold").join(long_rows, ROW_KEY)
+    long_rows = long_targets(folded, targets, ("fold",))
     others = _fold_stats(long_rows).select(
         "target", "fold", F.col("fold_n").alias("n"),
         F.try_divide(F.col("sy"), F.col("n").cast("double")).alias("baseline"))
@@ -167,53 +182,33 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
 
-class TreeRegressor:
-    """An MLlib tree ensemble that starts from the training mean.
-
-    The target is centred on the training mean before fitting and the mean is
-    added back to every prediction. MLlib's squared-error gradient is twice the
-    residual, so a step size of half the usual learning rate gives the same
-    update per tree.
-    """
+class ForestRegressor:
+    """An MLlib random forest of 100 fully grown trees."""
 
-    def __init__(self, kind: str, seed: int = 42):
-        self.kind = kind
+    def __init__(self, seed: int = 42):
         self.seed = seed
 
-    def _estimator(self):
-        from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    def fit(self, train: DataFrame) -> "FittedForest":
+        from pyspark.ml.regression import RandomForestRegressor
 
-        if self.kind == "forest":
-            return RandomForestRegressor(
-                labelCol="_y", numTrees=100, maxDepth=30, featureSubsetStrategy="all",
-                minInstancesPerNode=1, subsamplingRate=1.0, seed=self.seed, maxBins=64)
-        depth, rate = {"boosted": (3, 0.1), "deep_boosted": (6, 0.3)}[self.kind]
-        return GBTRegressor(labelCol="_y", maxIter=100, maxDepth=depth, stepSize=rate / 2,
-                            lossType="squared", seed=self.seed, maxBins=64)
+        forest = RandomForestRegressor(
+            labelCol="y", numTrees=100, maxDepth=30, featureSubsetStrategy="all",
+            minInstancesPerNode=1, subsamplingRate=1.0, seed=self.seed, maxBins=64)
+        return FittedForest(forest.fit(_assembled(train)))
 
-    def fit(self, train: DataFrame) -> "FittedTrees":
-        mean = 0.0
-        if self.kind != "forest":
-            mean = train.select(F.avg("y")).first()[0] or 0.0
-        data = _assembled(train).withColumn("_y", F.col("y") - F.lit(mean))
-        return FittedTrees(self._estimator().fit(data), mean)
 
-
-class FittedTrees:
-    def __init__(self, model, offset: float):
+class FittedForest:
+    def __init__(self, model):
         self.model = model
-        self.offset = offset
 
     def predict(self, df: DataFrame) -> DataFrame:
-        out = self.model.transform(_assembled(df))
-        return out.withColumn("predicted", F.col("prediction") + F.lit(self.offset)).drop(
-            "features", "prediction")
+        return self.model.transform(_assembled(df)).withColumnRenamed("prediction", "predicted").drop("features")
 
 
 def make_estimator(name: str, seed: int = 42):
     """The estimator named ``name``: an object with ``fit(train) -> model.predict(df)``."""
-    if name in ("forest", "boosted", "deep_boosted"):
-        return TreeRegressor(name, seed)
+    if name == "forest":
+        return ForestRegressor(seed)
     if name == "neural":
         from emoscope.operators.neural import NeuralRegressor
 
@@ -253,17 +248,18 @@ def holdout_predictions(rows: DataFrame, estimator: str, targets=TARGETS,
                         test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit on the train side, predict the test side; one row per (target, test row)."""
     split = materialize(holdout_split(rows, test_share, seed))
-    outs = []
-    for target in targets:
-        long_rows = long_targets(split.select(*rows.columns, "side"), [target])
-        long_rows = split.select(*ROW_KEY, "side").join(long_rows, ROW_KEY)
-        train = long_rows.filter(F.col("side") == "train")
-        test = long_rows.filter(F.col("side") == "test")
-        model = make_estimator(estimator, seed).fit(train)
-        outs.append(model.predict(test))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
+    long_rows = long_targets(split, targets, ("side",))
+    if estimator in SETTINGS:
+        out = boosted_predictions(long_rows, estimator, FEATURES, "side", ["test"]).where("side = 'test'")
+    elif split.isEmpty():
+        out = long_rows.withColumn("predicted", F.lit(None).cast("double"))
+    else:
+        outs = []
+        for target in targets:
+            of_target = long_rows.where(F.col("target") == target)
+            model = make_estimator(estimator, seed).fit(of_target.where("side = 'train'"))
+            outs.append(model.predict(of_target.where("side = 'test'")))
+        out = reduce(DataFrame.unionByName, outs)
     return out.select("target", *ROW_KEY, "subject", "stimulus",
                       F.col("y").alias("actual"), "predicted")
 
@@ -276,12 +272,10 @@ def regression_holdout_report(rows: DataFrame, predictions: DataFrame, estimator
     n_test = split.select(F.count_if(F.col("side") == "test")).scalar()
     ranges = long_targets(rows).groupBy("target").agg(
         F.min("y").alias("target_min"), F.max("y").alias("target_max"))
-    mean_actual = Window.partitionBy("target")
-    scored = predictions.withColumn("_ybar", F.avg("actual").over(mean_actual))
-    quality = scored.groupBy("target").agg(
+    quality = predictions.groupBy("target").agg(
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
         F.sum(F.pow(F.col("actual") - F.col("predicted"), 2)).alias("_sse"),
-        F.sum(F.pow(F.col("actual") - F.col("_ybar"), 2)).alias("_sst"),
+        (F.var_pop("actual") * F.count("actual")).alias("_sst"),
     )
     r2 = F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst"))
     return (ranges.join(quality, "target", "left")
@@ -293,12 +287,17 @@ def regression_holdout_report(rows: DataFrame, predictions: DataFrame, estimator
 def fold_predictions(folded: DataFrame, estimator: str, targets=TARGETS,
                      seed: int = 42, parallelism: int = 20) -> DataFrame:
     """Out-of-fold predictions: each fold predicted by a model fit on the others."""
-    long_rows = long_targets(folded.drop("fold"), targets)
-    long_rows = folded.select(*ROW_KEY, "fold").join(long_rows, ROW_KEY)
+    long_rows = long_targets(folded, targets, ("fold",))
     if estimator in ("linear", "ridge"):
         return _closed_fold_predictions(long_rows, 0.0 if estimator == "linear" else 1.0) \
             .select("target", "fold", *ROW_KEY, "y", "predicted")
+    if estimator in SETTINGS:
+        folds = [r.fold for r in folded.select("fold").distinct().collect()] or [0]
+        return boosted_predictions(long_rows, estimator, FEATURES, "fold", folds).select(
+            "target", "fold", *ROW_KEY, "y", "predicted")
     long_rows = materialize(long_rows)
+    if long_rows.isEmpty():
+        return long_rows.select("target", "fold", *ROW_KEY, "y", F.lit(None).cast("double").alias("predicted"))
     keys = long_rows.select("target", "fold").distinct().orderBy("target", "fold").collect()
 
     def one(key):
@@ -333,6 +332,7 @@ def cross_validation_report(folded: DataFrame, estimator: str, targets=TARGETS,
 def regression_model_comparison(folded: DataFrame, estimators=ESTIMATORS,
                                 seed: int = 42) -> DataFrame:
     """Cross-validation reports of every estimator for both targets, same folds."""
+    folded = materialize(folded)
     reports = [cross_validation_report(folded, e, TARGETS, seed) for e in estimators]
     out = reports[0]
     for r in reports[1:]:
@@ -340,28 +340,24 @@ def regression_model_comparison(folded: DataFrame, estimators=ESTIMATORS,
     return out
 
 
-def test_size(n: int, test_share: float = 0.2) -> int:
-    """Rows on the test side for ``n`` training rows."""
-    return math.ceil(n * test_share - 1e-9)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the closed-form fits.
 
 def _fit_sql(alpha: float) -> str:
     from emoscope.operators.compare import study_sql
 
-    unique = "n >= 3 AND abs(c11 * c22 - c12 * c12) > 1e-12 * abs(c11 * c22)" if alpha == 0 \
+    unique = "n >= 3 AND varied AND abs(c11 * c22 - c12 * c12) > 1e-12 * abs(c11 * c22)" if alpha == 0 \
         else "n > 0"
     return study_sql(f"""
-SELECT target, n,
+SELECT target, coalesce(n, 0) AS n,
        CASE WHEN {unique} THEN my - b1 * m1 - b2 * m2 END AS intercept,
        CASE WHEN {unique} THEN b1 END AS coef_valence_survey,
        CASE WHEN {unique} THEN b2 END AS coef_arousal_survey
-FROM (SELECT *, (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1,
+FROM (VALUES ('valence'), ('arousal')) both_targets(target) LEFT JOIN
+     (SELECT *, (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1,
              (c11 * c2y - c12 * c1y) / (c11 * c22 - c12 * c12) AS b2
       FROM (SELECT t.target, count(*) AS n, any_value(m.m1) AS m1, any_value(m.m2) AS m2,
-                   any_value(m.my) AS my,
+                   any_value(m.my) AS my, min(x1) < max(x1) AND min(x2) < max(x2) AS varied,
                    sum((x1 - m.m1) * (x1 - m.m1)) + {alpha} AS c11,
                    sum((x2 - m.m2) * (x2 - m.m2)) + {alpha} AS c22,
                    sum((x1 - m.m1) * (x2 - m.m2)) AS c12,
@@ -369,7 +365,7 @@ FROM (SELECT *, (c22 * c1y - c12 * c2y) / (c11 * c22 - c12 * c12) AS b1,
                    sum((x2 - m.m2) * (y - m.my)) AS c2y
             FROM long_rows t JOIN (SELECT target, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my
                                    FROM long_rows GROUP BY target) m USING (target)
-            GROUP BY t.target) s) f""", """
+            GROUP BY t.target) s) f USING (target)""", """
 train_rows AS (
   SELECT * FROM paired WHERE valence IS NOT NULL AND arousal IS NOT NULL
     AND valence_survey IS NOT NULL AND arousal_survey IS NOT NULL

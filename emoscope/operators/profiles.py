@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emoscope.functions.expressions import EXPRESSIVE, MEASURES, image_label, regulation_profile
+from emoscope.sources.csv_sink import scope_file_name, write_csv
 
 ALL_SCOPE = "all"
 OUTSIDE_SCOPE = "outside"
@@ -63,21 +64,18 @@ def subject_scope_stats(tagged: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def export_scope_stats(stats: DataFrame, folder: str) -> str:
-    """Write per-scope CSVs of subject means and of subject peaks.
+def export_scope_stats(stats: DataFrame, folder: str) -> list[str]:
+    """Write a CSV folder of subject means and one of subject peaks for every scope.
 
-    One job per table; ``partitionBy("scope")`` puts the scope in each file's
-    path (``means/scope=all/…``), and every task writes its own files.
+    The scope is in the folder's name, as in ``means_all``. There are as
+    many scopes as images and two more, whatever the number of subjects.
     """
-    base = stats.select("scope", "subject", "subject_id", "label")
-    (base.join(stats.select("subject", "scope", "valence", "arousal"), ["subject", "scope"])
-     .write.mode("overwrite").option("header", True).partitionBy("scope")
-     .csv(f"{folder}/means"))
-    (base.join(stats.select("subject", "scope", "peak_valence", "peak_arousal"),
-               ["subject", "scope"])
-     .write.mode("overwrite").option("header", True).partitionBy("scope")
-     .csv(f"{folder}/peaks"))
-    return folder
+    scopes = [r.scope for r in stats.select("scope").distinct().orderBy("scope").collect()]
+    tables = {"means": ["valence", "arousal"], "peaks": ["peak_valence", "peak_arousal"]}
+    return [
+        write_csv(stats.where(F.col("scope") == scope).select("subject", "subject_id", "label", *columns),
+                  f"{folder}/{scope_file_name(table, scope)}")
+        for scope in scopes for table, columns in tables.items()]
 
 
 def _expressive_means(frames: DataFrame) -> DataFrame:

@@ -7,14 +7,18 @@ import re
 from pyspark.sql import DataFrame
 
 
+#: White space around names is kept, and quotes are doubled, as spreadsheets read them.
+CSV_OPTIONS = {"header": True, "encoding": "UTF-8", "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write ``df`` as UTF-8 CSV with a header row; returns ``path``.
 
     Each task writes its own part file, so exporting a large table never funnels
     through one task. Readers take the folder as one table.
     """
-    (df.write.mode(mode).option("header", True).option("encoding", "UTF-8")
-       .csv(path))
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -1,0 +1,50 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from emoscope.operators.boosting import boost
+from emoscope.operators.models import FEATURES, fit_linear, fit_ridge, holdout_predictions, fold_predictions
+
+
+def study_rows(spark, rows):
+    return spark.createDataFrame(
+        rows, "subject string, stimulus int, survey_upload_id long, survey_row int, valence double, arousal double, "
+              "valence_survey double, arousal_survey double")
+
+
+def test_hand_worked_trees():
+    # Two cells with targets 0, 0 and 3: the mean is 1, and each stump moves a cell by a tenth of what is left.
+    bins, n, total = np.array([[0, 0], [1, 0]]), np.array([2.0, 1.0]), np.array([0.0, 3.0])
+    assert boost(bins, n, total, 1, 1, 0.1) == pytest.approx([0.9, 1.2])
+    assert boost(bins, n, total, 2, 1, 0.1) == pytest.approx([0.81, 1.38])
+    assert boost(bins, n, total, 3, 0, 0.1) == pytest.approx([1.0, 1.0])
+    assert np.isnan(boost(bins, 0 * n, 0 * total, 1, 1, 0.1)).all()
+
+
+def test_held_out_rows_come_close_to_a_step(spark):
+    rng = np.random.default_rng(7)
+    x = rng.choice([-1.0, -0.5, 0.0, 0.5, 1.0], (400, 2))
+    y = np.where(x[:, 0] > 0.2, 0.8, -0.4) + rng.normal(0, 0.01, 400)
+    rows = study_rows(spark, [("s", 1, i, 2, float(b), -float(b), *map(float, a)) for i, (a, b) in enumerate(zip(x, y))])
+    for estimator in ("boosted", "deep_boosted"):
+        found = holdout_predictions(rows, estimator).toPandas()
+        assert len(found) == 160
+        assert (found.actual - found.predicted).abs().max() < 0.06
+
+
+def test_constant_feature_has_no_unique_line(spark):
+    rows = study_rows(spark, [("s", i, i, 2, i / 7, i / 5, 1 / 3, i / 9) for i in range(30)])
+    fitted = fit_linear(rows).toPandas()
+    assert fitted.n.tolist() == [30, 30] and fitted.coef_arousal_survey.isna().all()
+
+
+def test_no_training_rows(spark):
+    none = study_rows(spark, [])
+    for fit in (fit_linear, fit_ridge):
+        found = fit(none).orderBy("target").collect()
+        assert [(r.target, r.n, r.intercept) for r in found] == [("arousal", 0, None), ("valence", 0, None)]
+    folded = none.withColumn("fold", F.lit(0))
+    for estimator in ("forest", "boosted", "deep_boosted"):
+        assert holdout_predictions(none, estimator).count() == 0
+        assert fold_predictions(folded, estimator).count() == 0
+    assert FEATURES == ["valence_survey", "arousal_survey"]

@@ -137,6 +137,19 @@ def test_silhouette_example_and_estimate(spark):
             for i in range(1500)]
     big = spark.createDataFrame(rows, "subject string, valence double, arousal double, cluster string")
     exact = cluster.silhouette_score(big, tile_size=400).first().silhouette
-    est = cluster.silhouette_estimate(big, max_points=300, tile_size=400).first()
+    est = cluster.silhouette_estimate(big).first()
     assert abs(est.silhouette - exact) <= 0.05 * abs(exact)
-    assert est.n_subjects == 1500 and 0 < est.sampled < 1500
+    assert est.n_subjects == est.sampled == 1500
+
+
+def test_silhouette_estimate_of_thousands_of_overlapping_points(spark):
+    rng = np.random.default_rng(9)
+    xy = rng.normal(0, 0.3, (4000, 2))
+    side = np.where(xy[:, 0] + rng.normal(0, 0.25, 4000) > 0, "a", "b")
+    points = spark.createDataFrame(
+        [(str(i), float(v), float(a), str(c)) for i, ((v, a), c) in enumerate(zip(xy, side))],
+        "subject string, valence double, arousal double, cluster string")
+    exact = cluster.silhouette_score(points).first().silhouette
+    found = cluster.silhouette_estimate(points).first()
+    assert 0 < exact < 0.3 and abs(found.silhouette - exact) <= 0.05 * exact
+    assert (found.n_subjects, found.n_clusters, found.sampled) == (4000, 2, 4000)
