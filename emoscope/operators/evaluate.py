@@ -58,6 +58,23 @@ def accuracy(scored: DataFrame) -> DataFrame:
     ).select("n", "correct", F.try_divide(F.col("correct"), F.col("n")).alias("accuracy"))
 
 
+def classifier_summary(model: str, n_rows: int, scored: DataFrame) -> DataFrame:
+    """One row on a classifier: side sizes, outcomes on its test rows, accuracy and AUC.
+
+    ``n_rows`` counts the rows of both sides. A classifier without scores has no AUC.
+    """
+    def outcome(label: int, prediction: int) -> F.Column:
+        return F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+
+    counts = scored.agg(F.count(F.lit(1)).alias("n_test"), outcome(1, 1).alias("tp"), outcome(0, 1).alias("fp"),
+                        outcome(1, 0).alias("fn"), outcome(0, 0).alias("tn"))
+    area = roc_auc(scored).first().auc if "score" in scored.columns else None
+    return counts.select(
+        F.lit(model).alias("model"), (F.lit(n_rows) - F.col("n_test")).cast("long").alias("n_train"), "n_test",
+        "tp", "fp", "fn", "tn", F.try_divide(F.col("tp") + F.col("tn"), F.col("n_test")).alias("accuracy"),
+        F.lit(area).cast("double").alias("auc"))
+
+
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Counts by actual label (rows) and predicted class (columns)."""
     return scored.groupBy("label").agg(

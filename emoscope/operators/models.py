@@ -284,6 +284,14 @@ def regression_holdout_report(rows: DataFrame, predictions: DataFrame, estimator
                     "mae", r2.alias("r2"), "target_min", "target_max"))
 
 
+def quality_by_subject(predictions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Mean absolute error of test predictions per target and subject."""
+    quality = predictions.groupBy("target", "subject").agg(
+        F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"))
+    return quality.join(ids.select("subject", "subject_id"), "subject", "left").select(
+        "target", "subject", "subject_id", "n_test", "mae")
+
+
 def fold_predictions(folded: DataFrame, estimator: str, targets=TARGETS,
                      seed: int = 42, parallelism: int = 20) -> DataFrame:
     """Out-of-fold predictions: each fold predicted by a model fit on the others."""

@@ -3,6 +3,9 @@ holds the raw tables, and returns a lazy ``DataFrame``."""
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +18,14 @@ from emoscope.operators import (
     ingest,
     models,
     profiles,
+    sessions,
 )
 from emoscope.plans import refresh
 from emoscope.plans.study import Study
-from emoscope.session import materialize
+from emoscope.session import checkpoint_dir, materialize
+from emoscope.sources import workbooks
+from emoscope.sources.csv_sink import write_csv
+from emoscope.sources.tables import read_table
 from emoscope.streaming import ingest as stream
 
 
@@ -224,7 +231,10 @@ def subject_overview(spark: SparkSession, folder: str) -> DataFrame:
     """One row per athlete: frame means, agreement, regulation index and distances to the
     norms.
     """
-    s = Study(spark, folder)
+    return _overview(Study(spark, folder))
+
+
+def _overview(s: Study) -> DataFrame:
     return profiles.subject_overview(
         s.ids, profiles.subject_scope_stats(s.tagged, s.ids),
         compare.agreement_rate(s.agreement, s.ids), compare.regulation_index(s.paired),
@@ -422,13 +432,51 @@ def agreement_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return classify.fit_agreement_classifier(rows)
 
 
-def error_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted-tree classifier predicting a large valence error, test rows with probabilities."""
+def error_classifier(spark: SparkSession, folder: str, dimension: str = "valence",
+                     threshold: float = 0.3) -> DataFrame:
+    """Boosted-tree classifier predicting a large error in a dimension, test rows with
+    probabilities.
+    """
     s = Study(spark, folder)
-    rows = materialize(classify.error_rows(s.paired, compare.error_labels(s.paired)))
+    rows = materialize(classify.error_rows(s.paired, compare.error_labels(s.paired, threshold), dimension))
     return classify.fit_error_classifier(rows)
 
 
+def classifier_reports(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """How well the study's three classifiers do on held-out rows."""
+    return classifier_analysis(spark, folder, threshold)["summary"]
+
+
+def classifier_analysis(spark: SparkSession, folder: str, threshold: float = 0.3) -> dict[str, DataFrame]:
+    """The summary of the classifiers and the error analysis behind it, by name.
+
+    For each model ``<model>_report``; for the error models also the ROC curve,
+    the error rates and the rows predicted to have a large error, ready for
+    ``write_csv``; for the agreement model its wrong rows and where they fall.
+    """
+    s = Study(spark, folder)
+    paired, norms = materialize(s.paired), materialize(s.norms)
+    labels = compare.error_labels(paired, threshold)
+    out, summaries = {}, []
+    for dimension in ("valence", "arousal"):
+        rows = materialize(classify.error_rows(paired, labels, dimension))
+        scored, model = materialize(classify.fit_error_classifier(rows)), f"error_{dimension}"
+        summaries.append(evaluate.classifier_summary(model, rows.count(), scored))
+        out |= {f"{model}_report": evaluate.classification_report(scored),
+                f"{model}_roc": evaluate.roc_curve(scored),
+                f"{model}_rates": evaluate.error_rate(scored),
+                f"{model}_rates_by_quadrant": evaluate.error_rate_by_quadrant(scored, norms),
+                f"{model}_matrix": evaluate.error_matrix(scored, norms),
+                f"{model}_predicted": evaluate.predicted_high_errors(scored)}
+    rows = materialize(classify.agreement_rows(paired, compare.quadrant_agreement(paired)))
+    scored = materialize(classify.fit_agreement_classifier(rows))
+    wrong = scored.where("NOT correct")
+    summaries.append(evaluate.classifier_summary("agreement", rows.count(), scored))
+    return out | {"agreement_report": evaluate.classification_report(scored), "agreement_wrong": wrong,
+                  "agreement_wrong_counts": evaluate.error_counts(wrong),
+                  "summary": reduce(DataFrame.unionByName, summaries)}
+
+
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     return cluster.profile_points(profiles.subject_profile(Study(spark, folder).paired))
 
@@ -473,3 +521,56 @@ def streaming_norm_distance(spark: SparkSession, folder: str) -> DataFrame:
     up.
     """
     return stream.streaming_norm_distance(spark, folder)
+
+
+def _workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "workbook_files").withColumnRenamed("file_id", "upload_id")
+
+
+def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame-sheet rows of every workbook file that can be read, cells as text."""
+    return workbooks.face_frames(workbooks.sheet_rows(_workbook_files(spark, folder), workbooks.FRAMES_SHEET))
+
+
+def workbook_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """From workbook files straight to the comparison of face, self-report and norm."""
+    raw = workbooks.study_tables(_workbook_files(spark, folder), read_table(spark, folder, "stimulus_windows"))
+    return Study(spark, raw=raw).compared
+
+
+def subject_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each athlete over the season: means per session day and the change since the last one."""
+    s = Study(spark, folder)
+    return sessions.subject_sessions(s.tagged, s.raw.uploads, s.ids)
+
+
+def unpaired_self_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Self-reports that no comparison uses, why, and the athlete probably meant."""
+    s = Study(spark, folder)
+    return sessions.unpaired_self_reports(s.survey, s.cells, s.ids)
+
+
+def subject_overview_export(spark: SparkSession, folder: str, out: str | None = None,
+                            mode: str = "error") -> DataFrame:
+    """The athletes' overview by team, also written as one CSV file per team.
+
+    The files go to ``out``, in a folder ``team=<code>`` each; by default to a new
+    folder beside the checkpoints. With ``mode="overwrite"`` they replace an
+    earlier export.
+    """
+    s = Study(spark, folder)
+    members = sessions.team_members(s.frames, s.raw.uploads)
+    overview = _overview(s)
+    rows = materialize(members.join(overview, "subject").select(
+        "team", *overview.columns))
+    write_csv(rows.repartition("team"), out or f"{checkpoint_dir(spark).rstrip('/')}/exports/{uuid.uuid4().hex}",
+              mode, partition_by="team")
+    return rows
+
+
+def model_quality_by_subject(spark: SparkSession, folder: str, estimator: str = "deep_boosted") -> DataFrame:
+    """Holdout error of a regressor per athlete: whose self-reports predict their face worst."""
+    s = Study(spark, folder)
+    rows = materialize(models.training_rows(s.paired))
+    return models.quality_by_subject(models.holdout_predictions(rows, estimator), s.ids).orderBy(
+        "target", F.desc("mae"))

@@ -1,12 +1,14 @@
 """Reading uploaded session workbooks (.xlsx) into the raw sheet-row tables.
 
-Layout: ``<root>/<upload_id>/<workbook>.xlsx``, one folder per upload, so a
-re-uploaded workbook keeps both copies apart. Each workbook is one row of a
-``binaryFile`` scan, and one task parses it with the standard library (a
-workbook is a zip of XML parts); the parser emits one row per sheet row with
-the cell texts by column position. Naming the columns is then a plain
-projection on the JVM: the frame sheet by position, the survey and norm
-sheets by their header names. Work scales with the number of workbooks.
+Input is a table of files: ``upload_id``, ``workbook`` (the name), ``uploaded_at``
+and ``content`` (the bytes). One task reads a workbook with the standard library,
+since a workbook is a zip of XML parts, and emits its sheet rows as cell texts by
+position. Naming the columns is a plain projection on the JVM: the frame sheet by
+position, the survey and norm sheets by their headers. Work grows with the number
+of workbooks, and only the sheets asked for are parsed.
+
+A file counts as damaged if it can't be opened, or one of the three sheets can't be
+read to its end. Such a file gives no rows at all.
 """
 
 from __future__ import annotations
@@ -15,155 +17,238 @@ import io
 import posixpath
 import re
 import zipfile
-from dataclasses import dataclass
+import zlib
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emoscope.session import materialize
+from emoscope.sources.tables import RawTables
+
 FRAMES_SHEET = "Folha1"
 SURVEY_SHEET = "inqueritos"
 NORMS_SHEET = "OASIS_ref"
+SHEETS = (FRAMES_SHEET, SURVEY_SHEET, NORMS_SHEET)
 
 # Frame sheet columns by position: Index, Video Time, Atleta, seven emotions,
 # Valence, Arousal.
 FRAME_COLUMNS = ["index_cell", "video_time", "athlete", "neutral", "happy", "sad", "angry",
                  "surprised", "scared", "disgusted", "valence", "arousal"]
+TIME_POSITION = FRAME_COLUMNS.index("video_time")
 # Survey and norm sheets are read by header name.
 SURVEY_HEADERS = {"athlete": "Jogadora", "image": "Imagem",
                   "valence_normalized": "Valence normalizado",
-                  "arousal_normalized": "Arousal normalizado"}
+                  "arousal_normalized": "Arousal normalizado",
+                  "valence_raw": "Valence", "arousal_raw": "Arousal", "comment": "Comentário"}
+SURVEY_TYPES = {"image": "int", "valence_normalized": "double", "arousal_normalized": "double",
+                "valence_raw": "int", "arousal_raw": "int"}
 NORM_HEADERS = {"image_key": "Imagem", "valence_norm": "Valence_OASIS",
                 "arousal_norm": "Arousal_OASIS"}
+NORM_TYPES = {"valence_norm": "double", "arousal_norm": "double"}
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+ROWS_PER_BATCH = 5000
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_ROWS_SCHEMA = ("upload_id long, sheet string, sheet_row int, cells array<string>, "
-                "header array<string>")
+#: What a broken archive, a broken part or a missing part raises.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, expat.ExpatError,
+           NotImplementedError, RuntimeError)
+
+
+class DamagedWorkbook(ValueError):
+    """The file isn't a workbook that can be read to its end."""
 
 
 def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
     n = 0
-    for ch in letters:
+    for ch in re.match(r"[A-Z]+", ref).group(0):
         n = n * 26 + (ord(ch) - 64)
     return n - 1
 
 
-def _sheet_paths(zf: zipfile.ZipFile) -> dict[str, str]:
-    book = ET.fromstring(zf.read("xl/workbook.xml"))
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    out = {}
-    for sheet in book.find("m:sheets", _NS):
-        target = targets[sheet.get(_REL)]
-        out[sheet.get("name")] = posixpath.normpath(
-            target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target))
-    return out
-
-
-def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
-    root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t"))
-            for si in root.findall("m:si", _NS)]
-
-
-def _cell_text(cell, shared: list[str]) -> str | None:
-    kind = cell.get("t")
-    if kind == "inlineStr":
-        return "".join(t.text or "" for t in cell.iter(f"{{{_NS['m']}}}t"))
-    v = cell.find("m:v", _NS)
-    if v is None or v.text is None:
-        return None
-    if kind == "s":
-        return shared[int(v.text)]
-    return v.text
-
-
-def parse_workbook(content: bytes, sheets=(FRAMES_SHEET, SURVEY_SHEET, NORMS_SHEET)):
-    """Yield ``(sheet, sheet_row, cells)`` for every row of the named sheets."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        paths = _sheet_paths(zf)
-        shared = _shared_strings(zf)
-        for name in sheets:
-            if name not in paths:
-                continue
-            with zf.open(paths[name]) as part:
-                for _, row in ET.iterparse(part):
-                    if row.tag != f"{{{_NS['m']}}}row":
-                        continue
-                    cells: list[str | None] = []
-                    for cell in row.findall("m:c", _NS):
-                        i = _column_index(cell.get("r"))
-                        cells.extend([None] * (i + 1 - len(cells)))
-                        cells[i] = _cell_text(cell, shared)
-                    yield name, int(row.get("r")), cells
-                    row.clear()
-
-
-def _parse_files(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            upload_id = int(posixpath.basename(posixpath.dirname(path)))
-            rows = list(parse_workbook(bytes(content)))
-            headers = {sheet: cells for sheet, r, cells in rows if r == 1}
-            out = pd.DataFrame({
-                "upload_id": [upload_id] * len(rows),
-                "sheet": [s for s, _, _ in rows],
-                "sheet_row": [r for _, r, _ in rows],
-                "cells": [c for _, _, c in rows],
-                "header": [headers.get(s) if s != FRAMES_SHEET else None for s, _, _ in rows],
-            })
-            yield out
-
-
-def sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One row per sheet row of every workbook under ``root``."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(root).select("path", "content"))
-    return files.mapInPandas(_parse_files, _ROWS_SCHEMA)
-
-
-def _at(position) -> F.Column:
-    """Cell at a 1-based position; NULL past the row's last cell or for position 0."""
-    pos = position if isinstance(position, F.Column) else F.lit(position)
-    return F.when(pos > 0, F.try_element_at("cells", pos.cast("int")))
-
-
-def _by_name(header_map: dict[str, str]) -> list:
-    return [_at(F.array_position("header", title)).alias(col)
-            for col, title in header_map.items()]
-
-
-@dataclass(frozen=True)
-class WorkbookSheets:
-    face_frames: DataFrame
-    self_reports: DataFrame
-    image_norms: DataFrame
-
-
-def read_workbooks(spark: SparkSession, root: str) -> WorkbookSheets:
-    """The three raw sheet-row tables of the workbooks under ``root``.
-
-    Header rows (sheet row 1) are not data. Frame cells stay text, as the
-    loader expects; survey and norm numbers are read as numbers.
+def _text(node: ET.Element) -> str:
+    """Text of a string item: its own and that of its formatted runs, without reading aids."""
+    return "".join(t.text or "" for t in (*node.findall(f"{_MAIN}t"), *node.findall(f"{_MAIN}r/{_MAIN}t")))
+
+
+def _time_text(fraction: str) -> str:
+    """``HH:MM:SS.fff`` of a time cell, which holds a fraction of a day."""
+    seconds, ms = divmod(round(float(fraction) * 86_400_000), 1000)
+    return f"{seconds // 3600:02d}:{seconds // 60 % 60:02d}:{seconds % 60:02d}.{ms:03d}"
+
+
+class Workbook:
+    """An opened workbook whose known sheets are proven readable."""
+
+    def __init__(self, content: bytes | None):
+        try:
+            self._zip = zipfile.ZipFile(io.BytesIO(content or b""))
+            self.sheets = self._sheet_paths()
+            for name in SHEETS:
+                if name in self.sheets:
+                    # Reading to the end checks the part's checksum and its XML.
+                    with self._zip.open(self.sheets[name]) as part:
+                        expat.ParserCreate().ParseFile(part)
+            self._shared = self._shared_strings()
+        except _DAMAGE as e:
+            raise DamagedWorkbook(f"{type(e).__name__}: {e}") from e
+
+    def _sheet_paths(self) -> dict[str, str]:
+        book = ET.fromstring(self._zip.read("xl/workbook.xml"))
+        links = ET.fromstring(self._zip.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): posixpath.join("/xl", r.get("Target")) for r in links}
+        return {s.get("name"): posixpath.normpath(targets[s.get(_REL)]).lstrip("/")
+                for s in book.iter(f"{_MAIN}sheet")}
+
+    def _shared_strings(self) -> list[str]:
+        if "xl/sharedStrings.xml" not in self._zip.namelist():
+            return []
+        return [_text(item) for item in ET.fromstring(self._zip.read("xl/sharedStrings.xml"))]
+
+    def _cell(self, cell: ET.Element) -> tuple[str | None, bool]:
+        """A cell's text, None when empty, and whether it is a number."""
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            inline = cell.find(f"{_MAIN}is")
+            return (_text(inline) if inline is not None else None) or None, False
+        value = cell.findtext(f"{_MAIN}v") or None
+        if kind == "s" and value:
+            value = self._shared[int(value)] or None
+        return value, kind == "n"
+
+    def rows(self, sheet: str) -> Iterator[tuple[int, list[str | None]]]:
+        """(row number, cell texts by position) of a sheet; nothing if the workbook lacks it."""
+        if sheet not in self.sheets:
+            return
+        number = 0
+        with self._zip.open(self.sheets[sheet]) as part:
+            for _, row in ET.iterparse(part):
+                if row.tag != f"{_MAIN}row":
+                    continue
+                number = int(row.get("r", number + 1))
+                cells: list[str | None] = []
+                for cell in row.iterfind(f"{_MAIN}c"):
+                    at = _column_index(cell.get("r")) if cell.get("r") else len(cells)
+                    text, is_number = self._cell(cell)
+                    if is_number and text and sheet == FRAMES_SHEET and at == TIME_POSITION:
+                        text = _time_text(text)
+                    cells.extend([None] * (at + 1 - len(cells)))
+                    cells[at] = text
+                yield number, cells
+                row.clear()
+
+
+def _parse_files(sheets: tuple[str, ...]):
+    schema = pa.schema([("upload_id", pa.int64()), ("sheet", pa.string()), ("sheet_row", pa.int32()),
+                        ("cells", pa.list_(pa.string())), ("header", pa.list_(pa.string()))])
+
+    def rows(upload_id: int, content: bytes) -> Iterator[dict]:
+        try:
+            book = Workbook(content)
+        except DamagedWorkbook:
+            return
+        for sheet in sheets:
+            header = None
+            for number, cells in book.rows(sheet):
+                if number == 1:
+                    header = None if sheet == FRAMES_SHEET else cells
+                else:
+                    yield {"upload_id": upload_id, "sheet": sheet, "sheet_row": number,
+                           "cells": cells, "header": header}
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []
+        for batch in batches:
+            for upload_id, content in zip(batch.column(0), batch.column(1)):
+                for row in rows(upload_id.as_py(), content.as_py()):
+                    held.append(row)
+                    if len(held) == ROWS_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(held, schema)
+                        held = []
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    return each
+
+
+def sheet_rows(files: DataFrame, *sheets: str) -> DataFrame:
+    """The rows below the header row of the named sheets, with their cells and headers."""
+    return files.select("upload_id", "content").mapInArrow(
+        _parse_files(sheets),
+        "upload_id long, sheet string, sheet_row int, cells array<string>, header array<string>")
+
+
+def _by_name(rows: DataFrame, headers: dict[str, str], types: dict[str, str]) -> DataFrame:
+    """Columns by header, and all others in the map ``extra``."""
+    def column(name: str, title: str) -> F.Column:
+        at = F.array_position("header", title)
+        text = F.when(at > 0, F.try_element_at("cells", at.cast("int")))
+        if name not in types:
+            return text.alias(name)
+        return text.try_cast("double").cast(types[name]).alias(name)
+
+    pairs = F.filter(F.arrays_zip("header", "cells"),
+                     lambda p: p["cells"].isNotNull() & ~p["header"].isin(*headers.values()))
+    extra = F.aggregate(pairs, F.create_map().cast("map<string,string>"), lambda m, p: F.when(
+        F.map_contains_key(m, p["header"]), m).otherwise(F.map_concat(m, F.create_map(p["header"], p["cells"]))))
+    return rows.where(F.exists("cells", lambda c: c.isNotNull())).select(
+        "upload_id", "sheet_row", *[column(n, t) for n, t in headers.items()], extra.alias("extra"))
+
+
+def face_frames(rows: DataFrame) -> DataFrame:
+    """Frame-sheet rows with any of their twelve cells filled, by position, all as text."""
+    cells = [F.try_element_at("cells", F.lit(i + 1)).alias(c) for i, c in enumerate(FRAME_COLUMNS)]
+    return rows.where(F.col("sheet") == FRAMES_SHEET).select("upload_id", "sheet_row", *cells).dropna(
+        "all", subset=FRAME_COLUMNS)
+
+
+def self_reports(rows: DataFrame) -> DataFrame:
+    """Survey-sheet rows; columns that the study doesn't know are kept in ``extra``."""
+    return _by_name(rows.where(F.col("sheet") == SURVEY_SHEET), SURVEY_HEADERS, SURVEY_TYPES)
+
+
+def image_norms(rows: DataFrame) -> DataFrame:
+    """Norm-sheet rows; columns that the study doesn't know are kept in ``extra``."""
+    return _by_name(rows.where(F.col("sheet") == NORMS_SHEET), NORM_HEADERS, NORM_TYPES)
+
+
+def file_contents(files: DataFrame) -> DataFrame:
+    """Per file, the sheets it holds and, if it is damaged, why it can't be read (``problem``)."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for content in batch.column(1):
+                try:
+                    found.append((list(Workbook(content.as_py()).sheets), None))
+                except DamagedWorkbook as e:
+                    found.append(([], str(e)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s for s, _ in found], pa.list_(pa.string())),
+                 pa.array([p for _, p in found], pa.string())], ["upload_id", "sheets", "problem"])
+
+    return files.select("upload_id", "content").mapInArrow(
+        each, "upload_id long, sheets array<string>, problem string")
+
+
+def study_tables(files: DataFrame, stimulus_windows: DataFrame) -> RawTables:
+    """The study's raw tables from workbook files; every file is parsed once.
+
+    Damaged files stay in ``uploads``, so one that replaces an earlier upload
+    still does, with no rows of its own; ``uploads.problem`` tells why.
     """
-    rows = sheet_rows(spark, root).filter(F.col("sheet_row") >= 2)
-    frames = rows.filter(F.col("sheet") == FRAMES_SHEET).select(
-        "upload_id", "sheet_row",
-        *[_at(i + 1).alias(c) for i, c in enumerate(FRAME_COLUMNS)])
-    survey = rows.filter(F.col("sheet") == SURVEY_SHEET).select(
-        "upload_id", "sheet_row", *_by_name(SURVEY_HEADERS)).select(
-        "upload_id", "sheet_row", "athlete",
-        F.col("image").try_cast("double").cast("int").alias("image"),
-        F.col("valence_normalized").try_cast("double").alias("valence_normalized"),
-        F.col("arousal_normalized").try_cast("double").alias("arousal_normalized"))
-    norms = rows.filter(F.col("sheet") == NORMS_SHEET).select(
-        "upload_id", "sheet_row", *_by_name(NORM_HEADERS)).select(
-        "upload_id", "sheet_row", "image_key",
-        F.col("valence_norm").try_cast("double").alias("valence_norm"),
-        F.col("arousal_norm").try_cast("double").alias("arousal_norm"))
-    return WorkbookSheets(frames, survey, norms)
+    rows = materialize(sheet_rows(files, *SHEETS))
+    uploads = files.select("upload_id", "workbook", "uploaded_at").join(
+        materialize(file_contents(files)), "upload_id")
+    return RawTables(uploads, face_frames(rows), self_reports(rows), image_norms(rows), stimulus_windows)
+
+
+def workbook_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<root>/<upload_id>/<workbook>.xlsx`` as a table of files."""
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(root))
+    parts = F.split("path", "/")
+    return found.select(F.element_at(parts, -2).cast("long").alias("upload_id"),
+                        F.element_at(parts, -1).alias("workbook"),
+                        F.col("modificationTime").alias("uploaded_at"), "content")

@@ -1,28 +1,26 @@
 """Continuous ingest of uploaded workbooks with Structured Streaming.
 
-Uploads arrive as files of upload rows; their sheet rows sit in the sheet
-tables. Each micro-batch (``foreachBatch``):
-
-1. ingests only the batch's uploads (their ids are pushed into the sheet-table
-   scans as an ``IN`` filter, so Parquet skips other row groups);
-2. writes what each upload contributes: the upload row, its refusal (if any),
-   its clean frames, per (upload, subject, stimulus) partial sums and counts of
-   valence and arousal, per (upload, subject) frame counts, and its survey and
-   norm rows. Every table is partitioned by the batch id and written with
-   dynamic partition overwrite, so replaying a batch after a failure rewrites
-   exactly that batch's files: no upload is lost or counted twice;
-3. publishes the derived tables from those contributions, keeping only the
-   current, accepted uploads: a re-uploaded workbook's earlier upload simply
-   stops counting (retraction), and a refused upload never counts.
-
-Publishing reads the small per-upload partial tables, not the frames, so each
-batch costs work proportional to its own uploads plus the size of the derived
-tables. The stream's checkpoint records which upload files were processed.
+Uploads arrive as files of upload rows; an upload's sheet rows are in the sheet
+tables by the time its own row arrives. Each micro-batch (``foreachBatch``):
+
+1. opens the sheet tables and ingests only the batch's uploads (the range of their
+   ids is pushed into the scans, so Parquet skips other row groups);
+2. appends what each upload contributes: the upload row, its refusal (if any), its
+   clean frames, partial sums per athlete and image, and its survey and norm rows;
+3. appends the new cells of the athletes it touched: those in the new uploads, and
+   in uploads of the same workbooks, which may count no longer.
+
+Nothing is ever replaced in place. Rows carry the ``version`` that their batch
+wrote, and a log, written last, names the version that counts for each upload or
+athlete. A batch that is stopped leaves rows that no log names, and one that is
+repeated, in whatever grouping, supersedes its own earlier rows: no upload is lost
+or counted twice, and readers always find a complete table.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -33,7 +31,7 @@ from pyspark.sql import types as T
 from emoscope.functions.expressions import strip_ws
 from emoscope.operators import align, compare, ingest
 from emoscope.operators.ranking import row_rank
-from emoscope.session import checkpoint_dir
+from emoscope.session import checkpoint_dir, materialize
 from emoscope.sources.tables import read_table, table_path
 
 
@@ -52,25 +50,27 @@ class StudyStream:
         self.spark = spark
         self.folder = folder
         self.state = state
-        self.uploads = read_table(spark, folder, "uploads")
-        self.face_frames = read_table(spark, folder, "face_frames")
-        self.self_reports = read_table(spark, folder, "self_reports")
-        self.image_norms = read_table(spark, folder, "image_norms")
-        self.windows = read_table(spark, folder, "stimulus_windows")
-        empty = self.uploads.limit(0)
-        self.schemas = {
-            name: T.StructType(df.schema.fields + [T.StructField("batch", T.LongType())])
-            for name, df in self.contributions(empty, [-1]).items()}
+        uploads = read_table(spark, folder, "uploads")
+        self.upload_schema = uploads.schema
+        parts = self.contributions(uploads.limit(0), 0, 0)
+        self.schemas = {name: df.schema for name, df in parts.items()} | {
+            "upload_log": parts["uploads"].select("upload_id").schema,
+            "cells": self._cells(parts["cell_parts"]).schema,
+            "cells_log": parts["cell_parts"].select("subject").schema,
+            "norm_distance_log": T.StructType([T.StructField("batch", T.LongType())])}
 
     # -- per-batch contributions ------------------------------------------------
-    def contributions(self, new: DataFrame, ids: list) -> dict[str, DataFrame]:
-        """What the uploads ``new`` (with ids ``ids``) add to the study tables."""
-        in_batch = F.col("upload_id").isin(ids)
-        frames_raw = self.face_frames.filter(in_batch)
+    def contributions(self, new: DataFrame, first_id: int, last_id: int) -> dict[str, DataFrame]:
+        """What the uploads ``new``, with ids from ``first_id`` to ``last_id``, add to the study."""
+        def rows(table: str) -> DataFrame:
+            near = read_table(self.spark, self.folder, table).where(F.col("upload_id").between(first_id, last_id))
+            return near.join(new.select("upload_id"), "upload_id", "left_semi")
+
+        frames_raw = rows("face_frames")
         rejected = ingest.upload_rejections(new, frames_raw)
         accepted = ingest.accepted_uploads(new, rejected)
         frames = ingest.clean_frames(frames_raw, accepted)
-        tagged = align.tag_frames(frames, self.windows)
+        tagged = align.tag_frames(frames, read_table(self.spark, self.folder, "stimulus_windows"))
         cell_parts = (
             tagged.filter(F.col("subject").isNotNull() & F.col("stimulus").isNotNull())
             .groupBy("upload_id", "subject", "stimulus")
@@ -78,92 +78,115 @@ class StudyStream:
                  F.sum("arousal").alias("sum_a"), F.count("arousal").alias("n_a")))
         subject_parts = (frames.filter(F.col("subject").isNotNull())
                          .groupBy("upload_id", "subject").agg(F.count(F.lit(1)).alias("n_frames")))
-        survey = ingest.clean_survey(self.self_reports.filter(in_batch), accepted)
         norm_rows = ingest.normalize_norms(
-            self.image_norms.filter(in_batch & F.col("image_key").isNotNull())
+            rows("image_norms").filter(F.col("image_key").isNotNull())
             .join(accepted.select("upload_id"), "upload_id", "left_semi")
             .select("upload_id", strip_ws("image_key").alias("stimulus_key"),
                     F.col("valence_norm").cast("double").alias("valence_norm"),
                     F.col("arousal_norm").cast("double").alias("arousal_norm"))).distinct()
         return {"uploads": new, "quarantine": rejected, "frames": frames,
-                "cell_parts": cell_parts, "subject_parts": subject_parts, "survey": survey,
-                "norm_rows": norm_rows}
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-           .parquet(f"{self.state}/{name}"))
+                "cell_parts": cell_parts, "subject_parts": subject_parts,
+                "survey": ingest.clean_survey(rows("self_reports"), accepted), "norm_rows": norm_rows}
 
     def process_batch(self, uploads: DataFrame, batch_id: int) -> None:
-        new = uploads.dropDuplicates(["upload_id"])
-        # Bounded by the trigger size: one small row per upload of the batch.
-        ids = [r[0] for r in new.select("upload_id").collect()]
-        if ids:
-            for name, df in self.contributions(new, ids).items():
-                self._write(df, name, batch_id)
-        self.publish()
-
-    # -- published tables ------------------------------------------------------------
-    def _read(self, name: str) -> DataFrame:
-        path = f"{self.state}/{name}"
-        schema = self.schemas[name]
+        new = materialize(uploads.dropDuplicates(["upload_id"]))
+        first_id, last_id = new.agg(F.min("upload_id"), F.max("upload_id")).first()
+        if first_id is None:
+            return
+        version = time.time_ns()
+        for name, df in self.contributions(new, first_id, last_id).items():
+            self._append(df, name, version)
+        self._append(new.select("upload_id"), "upload_log", version)
+        self._publish(new, version, batch_id)
+
+    # -- versioned tables --------------------------------------------------------
+    def _append(self, df: DataFrame, name: str, version: int) -> None:
+        df.withColumn("version", F.lit(version)).write.mode("append").parquet(f"{self.state}/{name}")
+
+    def _history(self, name: str) -> DataFrame:
+        """All rows ever written to a table, with their version."""
+        schema = T.StructType([*self.schemas[name].fields, T.StructField("version", T.LongType())])
         try:
-            df = self.spark.read.schema(schema).parquet(path)
+            return self.spark.read.schema(schema).parquet(f"{self.state}/{name}")
         except AnalysisException:
             # Nothing written yet: the stream has not processed a batch.
-            df = self.spark.createDataFrame([], schema)
-        return df.drop("batch")
+            return self.spark.createDataFrame([], schema)
+
+    def _latest(self, name: str, log: str, key: str) -> DataFrame:
+        """The rows of the version that counts for their ``key``."""
+        counts = self._history(log).groupBy(key).agg(F.max("version").alias("version"))
+        return self._history(name).join(counts, [key, "version"], "left_semi").drop("version")
+
+    def table(self, name: str) -> DataFrame:
+        """What all processed uploads contributed to a table, replaced ones included."""
+        return self._latest(name, "upload_log", "upload_id")
 
     def accepted(self) -> DataFrame:
         """Current uploads (latest per workbook) not refused."""
-        current = ingest.current_uploads(self._read("uploads"))
-        return ingest.accepted_uploads(current, self._read("quarantine"))
+        current = ingest.current_uploads(self.table("uploads"))
+        return ingest.accepted_uploads(current, self.table("quarantine"))
 
     def _counted(self, name: str) -> DataFrame:
-        return self._read(name).join(self.accepted().select("upload_id"), "upload_id",
-                                     "left_semi")
+        return self.table(name).join(self.accepted().select("upload_id"), "upload_id", "left_semi")
 
     def frames(self) -> DataFrame:
         return self._counted("frames")
 
-    def cells(self) -> DataFrame:
-        parts = self._counted("cell_parts").groupBy("subject", "stimulus").agg(
+    # -- published tables ------------------------------------------------------------
+    @staticmethod
+    def _cells(parts: DataFrame) -> DataFrame:
+        sums = parts.groupBy("subject", "stimulus").agg(
             F.sum("sum_v").alias("sv"), F.sum("n_v").alias("nv"),
             F.sum("sum_a").alias("sa"), F.sum("n_a").alias("na"))
-        return parts.select("subject", "stimulus", F.try_divide("sv", "nv").alias("valence"),
-                            F.try_divide("sa", "na").alias("arousal"))
-
-    def norm_distance(self) -> DataFrame:
+        return sums.select("subject", "stimulus", F.try_divide("sv", "nv").alias("valence"),
+                           F.try_divide("sa", "na").alias("arousal"))
+
+    def _publish(self, new: DataFrame, version: int, batch_id: int) -> None:
+        """Write the cells of the athletes that ``new`` touches, and the distances."""
+        books = new.select(F.col("workbook").alias("book")).distinct()
+        uploads = self._history("uploads").join(books, F.col("workbook").eqNullSafe(F.col("book")), "left_semi")
+        touched = materialize(self._history("cell_parts").join(
+            uploads.select("upload_id"), "upload_id", "left_semi").select("subject").distinct())
+        parts = self._counted("cell_parts").join(touched, "subject", "left_semi")
+        self._append(self._cells(parts), "cells", version)
+        self._append(touched, "cells_log", version)
+        self._norm_distance().write.parquet(f"{self.state}/norm_distance/{version}")
+        self._append(self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")), "norm_distance_log", version)
+
+    def _norm_distance(self) -> DataFrame:
         names = self._counted("subject_parts").groupBy("subject").agg(
             F.sum("n_frames").alias("n_frames"))
         ids = row_rank(names, "subject", "subject_id").select(
             "subject", F.col("subject_id").cast("int"), "n_frames")
-        survey = self._counted("survey")
         norms = self._counted("norm_rows").select(
             "stimulus_key", "valence_norm", "arousal_norm").distinct()
-        paired = compare.pair_survey(self.cells(), survey)
-        compared = compare.compare_sources(paired, norms, ids)
-        return compare.norm_distance_by_subject(compared, ids)
+        paired = compare.pair_survey(self.cells(), self._counted("survey"))
+        return compare.norm_distance_by_subject(compare.norm_comparison(paired, norms), ids)
 
-    def publish(self) -> None:
-        """Rewrite the published derived tables from the counted contributions."""
-        self.cells().write.mode("overwrite").parquet(f"{self.state}/published/cells")
-        self.norm_distance().write.mode("overwrite").parquet(
-            f"{self.state}/published/norm_distance")
+    def cells(self) -> DataFrame:
+        """Mean valence and arousal per athlete and image over all uploads that count."""
+        return self._latest("cells", "cells_log", "subject")
 
-    def published(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/published/{name}")
+    def norm_distance(self) -> DataFrame:
+        """Mean distances of face and self-report to the norm per athlete."""
+        version = self._history("norm_distance_log").agg(F.max("version")).first()[0]
+        if version is None:
+            return self._norm_distance()
+        return self.spark.read.parquet(f"{self.state}/norm_distance/{version}")
 
     # -- running -----------------------------------------------------------------------
     def start(self, uploads_path: str | None = None, max_files_per_trigger: int = 1,
-              available_now: bool = True):
-        """Start the stream over the upload files; returns the ``StreamingQuery``."""
+              available_now: bool = True, progress: str | None = None):
+        """Start the stream over the upload files; returns the ``StreamingQuery``.
+
+        ``progress`` is the folder that remembers which files were processed. If
+        it is lost, the stream starts over and ends with the same tables.
+        """
         src = uploads_path or stream_path(self.folder, "uploads")
-        schema = self.uploads.schema
-        stream = (self.spark.readStream.schema(schema)
+        stream = (self.spark.readStream.schema(self.upload_schema)
                   .option("maxFilesPerTrigger", max_files_per_trigger).parquet(src))
         writer = (stream.writeStream.foreachBatch(self.process_batch)
-                  .option("checkpointLocation", f"{self.state}/_stream_checkpoint"))
+                  .option("checkpointLocation", progress or f"{self.state}/_stream_checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else \
             writer.trigger(processingTime="30 seconds")
         return writer.start()
@@ -187,8 +210,8 @@ def streaming_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_stimulus_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return run_to_end(spark, folder).published("cells")
+    return run_to_end(spark, folder).cells()
 
 
 def streaming_norm_distance(spark: SparkSession, folder: str) -> DataFrame:
-    return run_to_end(spark, folder).published("norm_distance")
+    return run_to_end(spark, folder).norm_distance()

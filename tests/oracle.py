@@ -29,6 +29,8 @@ def _plain(v):
         return int(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_plain(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v

@@ -3,6 +3,7 @@ import glob
 
 from emoscope.functions.expressions import VALID_TIME_PATTERN
 from emoscope.operators.profiles import export_scope_stats
+from emoscope.plans import queries
 from emoscope.sources.csv_sink import write_csv
 
 
@@ -34,3 +35,11 @@ def test_one_export_per_scope(spark, tmp_path):
 def test_time_that_ends_in_a_line_break_is_refused(spark):
     times = spark.createDataFrame([("00:00:01.5",), ("00:00:01.5\n",)], "t string")
     assert [r[0] for r in times.select(times.t.rlike(VALID_TIME_PATTERN)).collect()] == [True, False]
+
+
+def test_teams_get_one_file_each(spark, data_dir, tmp_path):
+    rows = queries.subject_overview_export(spark, f"{data_dir}/sf0.001", str(tmp_path / "out")).collect()
+    found = [(f.parent.name.removeprefix("team="), r["subject"]) for f in (tmp_path / "out").glob("team=*/*.csv")
+             for r in csv.DictReader(f.open(encoding="utf-8", newline=""))]
+    assert rows and sorted(found) == sorted((r.team, r.subject) for r in rows)
+    assert len(list((tmp_path / "out").glob("team=*/*.csv"))) == len({r.team for r in rows})

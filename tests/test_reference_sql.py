@@ -2,7 +2,7 @@
 
 import pytest
 
-from emoscope.operators import align, cluster, compare, evaluate, ingest, models, profiles
+from emoscope.operators import align, cluster, compare, evaluate, ingest, models, profiles, sessions
 from emoscope.plans import queries as q
 from oracle import assert_same_rows, duck_result
 
@@ -22,7 +22,7 @@ CASES = {
     "cluster_centroids": cluster.CLUSTER_CENTROIDS_SQL,
     "silhouette_score": cluster.SILHOUETTE_SCORE_SQL,
 }
-for module in (compare, profiles, evaluate):
+for module in (compare, profiles, evaluate, sessions):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_") and name != "COMPARE_CTES_SQL":
             CASES[name[:-4].lower()] = getattr(module, name)

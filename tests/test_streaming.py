@@ -1,60 +1,52 @@
-"""Streaming ingest equals batch ingest, with uploads arriving one file at a time."""
+"""Streaming ingest equals batch ingest, however the uploads arrive (contents made up)."""
 
-import tempfile
-
-from pyspark.sql import functions as F
+import datetime
 
+from emoscope.operators.compare import norm_distance_by_subject
 from emoscope.plans.study import Study
 from emoscope.streaming.ingest import StudyStream
 from oracle import assert_same_rows
-from study_tables import golden_tables
+from study_tables import frame_row, golden_tables
 
+SHEETS = ("face_frames", "self_reports", "image_norms")
 
-def _write_inputs(spark, raw, folder):
-    for name in ("uploads", "face_frames", "self_reports", "image_norms", "stimulus_windows"):
-        getattr(raw, name).write.parquet(f"{folder}/{name}.parquet")
-    # One file per upload, in arrival order: the later re-upload comes second.
-    rows = raw.uploads.orderBy("uploaded_at").collect()
-    for i, row in enumerate(rows):
-        spark.createDataFrame([row], raw.uploads.schema).coalesce(1).write.parquet(
-            f"{folder}/upload_files/{i:04d}")
 
+def assert_caught_up(job, raw, spark):
+    batch = Study(spark, raw=raw)
+    assert_same_rows(job.frames().select(*batch.frames.columns), batch.frames.toPandas())
+    assert_same_rows(job.cells(), batch.cells.toPandas())
+    assert_same_rows(job.norm_distance(), norm_distance_by_subject(batch.compared, batch.ids).toPandas())
 
-def test_stream_matches_batch_and_survives_restart(spark):
-    import datetime
 
-    refused = (20, "w2.xlsx", "T1", datetime.date(2025, 1, 2), datetime.datetime(2025, 1, 2),
-               10, ["Folha1"])
-    from study_tables import frame_row
+def test_late_rows_a_replaced_upload_and_a_replay(spark, tmp_path):
+    refused = (20, "w2.xlsx", "T1", datetime.date(2025, 1, 2), datetime.datetime(2025, 1, 2), 10, ["Folha1"])
+    # Only the truncated upload 10 knows D, who is gone once upload 11 replaces it.
+    raw = golden_tables(spark, extra_uploads=[refused], extra_frames=[
+        frame_row(20, 3, 7.0, "D", 0.1, 0.1, time_text="7"), frame_row(10, 4, 7.0, "D", 0.1, 0.1)])
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    raw.stimulus_windows.write.parquet(f"{folder}/stimulus_windows.parquet")
+    raw.uploads.write.parquet(f"{folder}/uploads.parquet")
 
-    raw = golden_tables(spark, extra_uploads=[refused],
-                        extra_frames=[frame_row(20, 3, 7.0, "D", 0.1, 0.1, time_text="7")])
-    folder = tempfile.mkdtemp(prefix="emoscope-stream-in-")
-    _write_inputs(spark, raw, folder)
-    batch = Study(spark, raw=raw)
-    state = tempfile.mkdtemp(prefix="emoscope-stream-state-")
-    uploads_glob = f"{folder}/upload_files/*"
-
-    # First run stops after one upload; the second run resumes from the checkpoint.
-    first = StudyStream(spark, folder, state)
-    q = (spark.readStream.schema(raw.uploads.schema).option("maxFilesPerTrigger", 1)
-         .parquet(f"{folder}/upload_files/0000").writeStream
-         .foreachBatch(first.process_batch)
-         .option("checkpointLocation", f"{state}/_first").trigger(availableNow=True).start())
-    q.awaitTermination()
-    assert first.frames().count() > 0
+    def arrive(upload_id):
+        for name in SHEETS:
+            getattr(raw, name).where(f"upload_id = {upload_id}").write.mode("append").parquet(f"{folder}/{name}.parquet")
+        raw.uploads.where(f"upload_id = {upload_id}").coalesce(1).write.parquet(f"{folder}/arrived/{upload_id}")
 
+    arrive(10)
     job = StudyStream(spark, folder, state)
-    job.start(uploads_glob, max_files_per_trigger=1).awaitTermination()
-    assert_same_rows(job.frames().select(*batch.frames.columns), batch.frames.toPandas())
-    assert_same_rows(job.published("cells"), batch.cells.toPandas())
-    from emoscope.operators.compare import norm_distance_by_subject
+    job.start(f"{folder}/arrived/*").awaitTermination()
+    assert "D" in {r.subject for r in job.cells().collect()}
 
-    assert_same_rows(job.published("norm_distance"),
-                     norm_distance_by_subject(batch.compared, batch.ids).toPandas())
-    assert job._read("quarantine").filter(F.col("upload_id") == 20).count() == 1
+    # The same object goes on with sheet rows that were not there when it was made.
+    arrive(20)
+    arrive(11)
+    job.start(f"{folder}/arrived/*").awaitTermination()
+    assert_caught_up(job, raw, spark)
+    assert [r.upload_id for r in job.table("quarantine").collect()] == [20]
 
-    # Replaying the whole stream into the same state changes nothing.
+    # Without its progress folder the stream starts over, in other batches.
     again = StudyStream(spark, folder, state)
-    again.start(uploads_glob, max_files_per_trigger=2).awaitTermination()
-    assert_same_rows(again.published("cells"), batch.cells.toPandas())
+    query = again.start(f"{folder}/arrived/*", max_files_per_trigger=2, progress=str(tmp_path / "other"))
+    query.awaitTermination()
+    assert query.lastProgress is not None and again._history("upload_log").count() == 6
+    assert_caught_up(again, raw, spark)
