@@ -106,3 +106,20 @@ def test_rates_meet_the_targets(spark, documents):
     assert sum(r.domain == ["aa", "bb", "cc"][r.doc_id % 10 // 4] for r in mixed) > 590
     assert mix_to_targets(documents, labelled, {"aa": 1.0}).count() == documents.count()
     assert {r.rate for r in mix_to_targets(documents, labelled.limit(0), {"aa": 1.0}).collect()} == {1.0}
+
+
+def test_rates_move_the_tokens_of_unseen_labels(spark):
+    """Both made-up domains use the same words, each some of them more often."""
+    rng = random.Random(9)
+    vocabulary = [invented("aa", 1, rng) + str(i) for i in range(60)]
+    weights = {"aa": [3] * 30 + [1] * 30, "bb": [1] * 30 + [3] * 30}
+    truth = ["aa" if i % 4 else "bb" for i in range(600)]
+    rows = [(i, " ".join(rng.choices(vocabulary, weights[d], k=rng.randint(60, 200)))) for i, d in enumerate(truth)]
+    labelled = spark.createDataFrame([(i, d) for i, d in enumerate(truth) if i < 400], "doc_id long, domain string")
+    mixed = mix_to_targets(spark.createDataFrame(rows, "doc_id long, text string"), labelled, {"aa": 0.5, "bb": 0.5}).collect()
+    used = Counter()
+    for r in mixed:
+        if r.doc_id >= 400:
+            used[truth[r.doc_id]] += r.rate * r.n_tokens
+    assert abs(used["bb"] / sum(used.values()) - 0.5) < 0.05
+    assert all(r.domain == truth[r.doc_id] for r in mixed if r.doc_id < 400)
