@@ -4,8 +4,7 @@ Most documents have no domain label. A classifier, learned from the labelled
 ones, gives every other document a probability for each domain. Then each
 document gets a rate, how often it should be used, such that the expected
 tokens of every domain, summed over documents by rate, tokens and probability,
-meet the targets. The rates start at 1 and are moved by projected gradient
-steps on the squared misses, and never below 0.
+meet the targets. Of all such rates the most even ones are taken.
 
 The classifier has two layers. Every word has a log weight for each domain, from
 the labelled texts that have it; words met in fewer than two texts share one. A
@@ -17,14 +16,14 @@ weights don't know, and its probabilities hold for new texts.
 
 Documents are only worked on by DataFrame functions. A document's words are
 looked up and summed in the task that reads it, so nothing is shuffled by word,
-and each step is one aggregate over a narrow table that brings one number per
+and each step is one aggregate over a narrow table that brings a few numbers per
 domain to the driver. The softmax is fitted there, to a few numbers for each of
 a bounded number of texts.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +38,8 @@ LABELLED_DOCS = 20_000
 SMOOTHING, RIDGE = 5.0, 1.0
 #: Runs of letters and digits, and runs of other signs: punctuation and markup are words of their own.
 WORD = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
-#: Gradient steps at most, the miss (share of all tokens) that is close enough, and the least gain of a step.
-MAX_STEPS, TOLERANCE, LEAST_GAIN = 25, 1e-3, 0.02
+#: The slope (share of all tokens) at which the rates are final, and the pull of their weights towards 1.
+TOLERANCE, EVENNESS = 1e-6, 1e-4
 
 
 class Classifier(NamedTuple):
@@ -185,29 +184,51 @@ def with_memberships(docs: DataFrame, labelled: DataFrame, known: Classifier) ->
 def fit_rates(members: DataFrame, targets: list[float]) -> F.Column:
     """The rate of a row of ``members`` (n_tokens, membership) as an expression.
 
-    ``targets`` are token totals, one per domain. Documents of equal membership
-    get equal rates, so the steps run over one row for each. Steps end when the
-    totals are met, or no longer come closer: targets can be out of reach when
-    memberships are soft. A domain that no document belongs to is left out.
+    ``targets`` are token totals, one per domain. The rates are the most even
+    ones that meet them: each is a weighted sum of the document's memberships,
+    or 0 if that is negative, and Newton steps find the weights. A domain with
+    target 0 has weight 0, so a document loses what it probably has of it; what
+    can't be told from wanted text stays. Other targets that are out of reach
+    are met as far as weights of bounded size can.
     """
-    kinds = materialize(members.groupBy("membership").agg(F.sum("n_tokens").alias("n_tokens")))
-    share = [F.col("membership")[i] for i in range(len(targets))]
-
-    def expected(rate: F.Column) -> list[float]:
-        tokens = kinds.withColumn("used", rate * F.col("n_tokens"))
-        return [x or 0.0 for x in tokens.agg(*[F.sum(F.col("used") * s) for s in share]).first()]
-
-    rate = F.lit(1.0)
-    size = expected(rate)
-    now, whole, last = size, sum(size), math.inf
-    for _ in range(MAX_STEPS):
-        miss = math.hypot(*(e - t for e, t, s in zip(now, targets, size) if s > 0))
-        if miss <= TOLERANCE * whole or miss > (1 - LEAST_GAIN) * last:
+    wanted = [i for i, t in enumerate(targets) if t > 0]
+    whole = members.agg(F.sum("n_tokens")).first()[0] or 0
+    if not wanted or not whole:
+        return F.lit(0.0 if whole else 1.0)
+    share = [F.col("membership")[i] for i in wanted]
+    aim = np.array([targets[i] for i in wanted]) / whole
+    pairs = [(i, j) for i in range(len(wanted)) for j in range(i + 1)]
+
+    def rate(factors: np.ndarray) -> F.Column:
+        return F.greatest(F.lit(0.0), sum((s * f for s, f in zip(share, factors.tolist())), F.lit(0.0)))
+
+    def measure(factors: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """What the steps make least, its slope (the misses), and how the slope changes."""
+        used = members.select("membership", "n_tokens", rate(factors).alias("rate"))
+        live = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        tokens = F.col("rate") * F.col("n_tokens")
+        sums = np.array([x or 0.0 for x in used.agg(
+            F.sum(F.col("rate") * tokens), *[F.sum(tokens * s) for s in share],
+            *[F.sum(live * share[i] * share[j]) for i, j in pairs]).first()], float) / whole
+        bend = np.zeros((len(wanted), len(wanted)))
+        for (i, j), x in zip(pairs, sums[1 + len(wanted):]):
+            bend[i, j] = bend[j, i] = x
+        off = factors - 1
+        return (sums[0] / 2 - factors @ aim + EVENNESS * off @ off / 2, sums[1:1 + len(wanted)] - aim + EVENNESS * off,
+                bend + EVENNESS * np.eye(len(wanted)))
+
+    factors = np.ones(len(wanted))
+    now, slope, bend = measure(factors)
+    while np.abs(slope).max() > TOLERANCE:
+        step, size = np.linalg.solve(bend, slope), 1.0
+        then = measure(factors - step)
+        while then[0] > now - size * (slope @ step) / 1e4 and size > 1e-6:
+            size /= 2
+            then = measure(factors - size * step)
+        if size <= 1e-6:
             break
-        change = [(e - t) / s if s > 0 else 0.0 for e, t, s in zip(now, targets, size)]
-        rate = F.greatest(F.lit(0.0), rate - sum((s * c for s, c in zip(share[1:], change[1:])), share[0] * change[0]))
-        now, last = expected(rate), miss
-    return rate
+        factors, (now, slope, bend) = factors - size * step, then
+    return rate(factors)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
@@ -216,20 +237,34 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, weights: dict[str, floa
 
     ``weights`` are the wanted shares of the domains' tokens; the corpus keeps
     its size. A domain without a weight gets none of it. An empty or null text
-    has no tokens and the domains' prior probabilities. Without any labelled
+    has no tokens and, without a label, the domains' prior probabilities. Without any labelled
     document there are no domains, n_tokens is null and every rate is 1.
     """
-    plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    known = learn_domains(plain, labelled)
+    def targets(tokens: dict[str, float]) -> dict[str, float]:
+        wanted = sum(weights.get(d, 0.0) for d in tokens) or 1.0
+        return {d: sum(tokens.values()) * weights.get(d, 0.0) / wanted for d in tokens}
+
+    return _mix(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")), labelled, targets)
+
+
+def mix_without(docs: DataFrame, labelled: DataFrame, unwanted: str) -> DataFrame:
+    """Like ``mix_to_targets``, but one domain gets no tokens and every other keeps those it has."""
+    return _mix(docs.select("doc_id", "text"), labelled,
+                lambda tokens: {d: 0.0 if d == unwanted else n for d, n in tokens.items()})
+
+
+def _mix(docs: DataFrame, labelled: DataFrame, targets: Callable[[dict[str, float]], dict[str, float]]) -> DataFrame:
+    """The rates for the ``targets`` that follow from the tokens of each domain."""
+    known = learn_domains(docs, labelled)
     if known is None:
-        return plain.select("doc_id", F.lit(None).cast("long").alias("n_tokens"),
-                            F.lit(None).cast("string").alias("domain"),
-                            F.lit(None).cast("map<string,double>").alias("membership"), F.lit(1.0).alias("rate"))
+        return docs.select("doc_id", F.lit(None).cast("long").alias("n_tokens"),
+                           F.lit(None).cast("string").alias("domain"),
+                           F.lit(None).cast("map<string,double>").alias("membership"), F.lit(1.0).alias("rate"))
     names = list(known.priors)
-    members = materialize(with_memberships(plain, labelled, known))
-    whole = members.agg(F.sum("n_tokens")).first()[0] or 0
-    wanted = sum(weights.get(d, 0.0) for d in names) or 1.0
-    rate = fit_rates(members, [whole * weights.get(d, 0.0) / wanted for d in names])
+    members = materialize(with_memberships(docs, labelled, known))
+    tokens = members.agg(*[F.sum(F.col("n_tokens") * F.col("membership")[i]) for i in range(len(names))]).first()
+    wanted = targets({d: n or 0.0 for d, n in zip(names, tokens)})
+    rate = fit_rates(members, [wanted[d] for d in names])
     labels = F.array(*map(F.lit, names))
     likeliest = F.array_position("membership", F.array_max("membership")).cast("int")
     return members.select("doc_id", "n_tokens", F.element_at(labels, likeliest).alias("domain"),

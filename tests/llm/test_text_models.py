@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emoscope.llm.language_id import identify, sample_text
 from emoscope.llm.language_model import score_documents
 from emoscope.llm.licences import LicenceScanner, licence_summary, scan_licences
-from emoscope.llm.mixing import mix_to_targets
+from emoscope.llm.mixing import fit_rates, mix_to_targets
 from emoscope.llm.suffix_automaton import ROOT, SuffixAutomaton
 from emoscope.llm.vector_search import top_products
 
@@ -123,3 +123,11 @@ def test_rates_move_the_tokens_of_unseen_labels(spark):
             used[truth[r.doc_id]] += r.rate * r.n_tokens
     assert abs(used["bb"] / sum(used.values()) - 0.5) < 0.05
     assert all(r.domain == truth[r.doc_id] for r in mixed if r.doc_id < 400)
+
+
+def test_rates_reach_targets_of_similar_documents(spark):
+    members = spark.createDataFrame([(1, [0.55, 0.45]), (1, [0.45, 0.55])], "n_tokens long, membership array<double>")
+    first, second = sorted(r.rate for r in members.select(fit_rates(members, [0.95, 1.05]).alias("rate")).collect())
+    assert abs((0.55 * first + 0.45 * second) / 2 - 0.475) < 0.001 and abs(first + second - 2) < 0.001
+    alike = spark.createDataFrame([(1, [0.5, 0.5]), (3, [0.5, 0.5])], "n_tokens long, membership array<double>")
+    assert all(abs(r.rate - 1) < 0.001 for r in alike.select(fit_rates(alike, [1.0, 3.0]).alias("rate")).collect())
