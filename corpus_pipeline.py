@@ -43,15 +43,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take toxic text out of the mix and keep the proportion of everything else.
+    """Take toxic text out of the mix and keep the tokens of every other domain.
 
-    The targets are the domains' shares among the labelled documents at hand,
-    with none for toxic ones.
+    So a document's rate is about the probability that it isn't toxic, whatever
+    else it is.
     """
-    labelled = queries.label_domains(spark, sf_dir)
-    present = labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").where("domain <> 'toxic'")
-    shares = {r.domain: float(r.n) for r in present.groupBy("domain").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rates = mixing.mix_to_targets(docs, labelled, shares)
+    rates = mixing.mix_without(docs, queries.label_domains(spark, sf_dir), "toxic")
     kept = rates.where(F.col("rate") >= LEAST_RATE).select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
