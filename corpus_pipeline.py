@@ -29,17 +29,36 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def _one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row for each document of ``kept`` (doc_id, or doc_id and text_sha256), however often it was delivered.
+
+    Rows that share an id are the same document if their texts are equal but for
+    white space; the longest stays. Only such rows are grouped by their text.
+    """
+    ids = materialize(docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
+                      .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
+    once = docs.join(ids.where("n = 1"), "doc_id", "left_semi").select(docs.columns)
+    repeated = ids.where("n > 1")
+    if repeated.isEmpty():
+        return once
+    text = exact_dedup.normalised(F.coalesce("text", F.lit("")))
+    rows = docs.join(repeated, "doc_id", "left_semi").select(
+        "doc_id", F.sha2(text, 256).alias("text_sha256"), F.struct(*docs.columns).alias("document"))
+    longest = rows.join(kept.distinct(), kept.columns, "left_semi").groupBy("doc_id", "text_sha256").agg(
+        F.max_by("document", F.coalesce(F.length("document.text"), F.lit(0))).alias("document"))
+    return once.unionByName(longest.select("document.*"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, the longest stays."""
-    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id", "text_sha256")
+    return _one_row_each(docs, materialize(kept))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id stays."""
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return _one_row_each(docs, materialize(groups.where("doc_id = component_id").select("doc_id").distinct()))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,8 +39,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     without white space, for other systems; it decides nothing here). Of equal
     texts the one with the most characters stays, then the smallest id. A null
     text equals an empty one. Rows without an id can't be named and are left
-    out. Rows that repeat an id count as members of their own; no rows give no
-    rows.
+    out. Rows that repeat an id count as members of their own, and exactly one
+    row of each group is ``kept``; no rows give no rows.
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id IS NOT NULL").select(
         "doc_id", F.length("text").alias("n_chars"), normalised(F.col("text")).alias("rest")
@@ -49,7 +49,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.substring("rest", 1, FIRST_DIGIT_BYTES).alias("digit"), "rest",
     )
     catalogue = materialize(
-        texts.select("doc_id", "n_chars", "n_bytes", "digit", F.sha2("rest", 256).alias("text_sha256"))
+        texts.select("doc_id", "n_chars", "n_bytes", "digit", F.sha2("rest", 256).alias("text_sha256"),
+                     F.monotonically_increasing_id().alias("row"))
     )
     shared = _shared_digits(catalogue, ["n_bytes", "digit"])
     crowded = materialize(catalogue.join(shared, ["n_bytes", "digit"]))
@@ -79,13 +80,17 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.min(F.struct((-F.col("n_chars")).alias("shorter"), "doc_id"))["doc_id"].alias("keep_id"),
         F.count(F.lit(1)).alias("group_size"),
     ))
+    # An id can have several rows with the text; the one with the most characters stands for it.
+    standing = crowded.groupBy("doc_id", "text_sha256").agg(
+        F.min(F.struct((-F.col("n_chars")).alias("shorter"), "row"))["row"].alias("keep_row"))
     verdicts = (members.select("level", "group", "doc_id", "text_sha256").distinct()
-                .join(stays, ["level", "group"]).drop("level", "group"))
+                .join(stays, ["level", "group"]).drop("level", "group")
+                .join(standing, ["doc_id", "text_sha256"]))
     return catalogue.join(verdicts, ["doc_id", "text_sha256"], "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"),
+        (F.col("keep_id").isNull() | (F.col("keep_id") == F.col("doc_id")) & (F.col("keep_row") == F.col("row"))).alias("kept"),
         "text_sha256",
     )
 

@@ -34,3 +34,9 @@ def test_repeated_ids_and_no_rows(spark, no_documents):
     found = sorted((r.doc_id, r.keep_id, r.group_size) for r in duplicate_groups(docs).collect())
     assert found == [(1, 1, 2), (1, 1, 2), (1, 1, 2), (2, 1, 2)]
     assert duplicate_groups(no_documents).count() == 0
+
+
+def test_one_row_of_each_group_is_kept(spark):
+    rows = [(7, "a b")] * 5 + [(7, "ab"), (8, "ab"), (9, "c"), (9, "c"), (9, "d")] + [(3, "long " * 50)] * 3
+    found = duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id for r in found.where("kept").collect()) == [3, 7, 9, 9]

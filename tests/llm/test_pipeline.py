@@ -16,3 +16,15 @@ def test_mix_keeps_labelled_text_of_every_harmless_domain(spark, tmp_path):
     kept = {r.doc_id for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()}
     assert {i for i, quality, toxic in labels if not toxic} == kept & {i for i, _, _ in labels}
     assert all((k != "toxic") == (i in kept) for i, k in enumerate(kinds))
+
+
+def test_rows_delivered_again_go(spark):
+    """Made-up documents; one came many times, and id 2 names two texts, one of them a copy."""
+    rng = random.Random(5)
+    first, second, third = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, first)] * 40 + [(2, first), (2, second), (3, third), (3, third + " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == [(1, first), (2, second), (3, third + " ")]
+    again = corpus_pipeline.drop_near_copies(spark, docs.where("doc_id <> 2"), "")
+    assert sorted(map(tuple, again.collect())) == [(1, first), (3, third + " ")]
