@@ -3,9 +3,11 @@
 For each language a suffix automaton is built over a sample of labelled text.
 A document is parsed against it greedily: each phrase is the longest match with
 the sample, and the next phrase starts after it. Text in the sample's language
-needs few, long phrases. The phrase count, times the logarithm of the sample's
-size, per character, estimates how many bits a character costs in that
-language; the language with the fewest wins.
+needs few, long phrases. A phrase costs the logarithm of the sample's size, or
+what it takes to spell it out from the alphabet if that is less; a character
+that the sample doesn't have is always spelled out, at the same cost in every
+language. So a tiny sample, which is cheap to point into, gains nothing by what
+it lacks. The language with the fewest bits per character wins.
 
 Only letters tell languages apart here: whatever stands between words counts as
 one gap, so decoration, numbers and markup decide nothing.
@@ -54,9 +56,15 @@ class LanguageModel:
         for i, c in enumerate(common, GAP + 1):
             self.symbols[min(ord(c), 0xFFFF)] = i
         self.width = len(common) + 2
-        self.bits = [math.log2(len(t) + 2) for t in texts]
+        self.charges = [self._charges(math.log2(len(t) + 2)) for t in texts]
         self.tables = [self._table(t) for t in texts]
 
+    def _charges(self, bits: float) -> np.ndarray:
+        """What a character adds to the cost, by its place in the phrase from 1; 0 is one without a match."""
+        spelled = math.log2(self.width)
+        whole = np.minimum(bits, np.arange(math.ceil(bits / spelled) + 2) * spelled)
+        return np.r_[spelled, np.diff(whole)]
+
     def _table(self, text: str) -> np.ndarray:
         """Flat table state * width + symbol -> state; 0 is no match, 1 the start."""
         codes, _ = self._codes([text])
@@ -87,20 +95,21 @@ class LanguageModel:
         start = np.repeat(np.cumsum(sizes) - sizes, blocks) + within
         length = np.minimum(BLOCK, np.repeat(sizes, blocks) - within)
         windows = np.lib.stride_tricks.sliding_window_view(codes, BLOCK)
-        phrases = np.zeros((len(self.tables), len(texts)))
+        bits = np.zeros((len(self.tables), len(texts)))
         order = np.argsort(-length, kind="stable")
         for i in range(0, len(order), SIDE_BY_SIDE):
             chosen = order[i:i + SIDE_BY_SIDE]
             columns = np.ascontiguousarray(windows[start[chosen]].T)
             live = np.searchsorted(-length[chosen], -np.arange(BLOCK), side="left")
-            for k, table in enumerate(self.tables):
-                phrases[k] += np.bincount(owner[chosen], self._parse(table, columns, live), len(texts))
-        return phrases * np.array(self.bits)[:, None] / np.maximum(sizes, 1)
-
-    def _parse(self, table: np.ndarray, columns: np.ndarray, live: np.ndarray) -> np.ndarray:
-        """Phrases of each block; ``live[j]`` blocks have more than j characters."""
-        state = np.ones(columns.shape[1], np.int64)
-        phrases = np.ones(columns.shape[1], np.int64)
+            for k, (table, charges) in enumerate(zip(self.tables, self.charges)):
+                bits[k] += np.bincount(owner[chosen], self._parse(table, charges, columns, live), len(texts))
+        return bits / np.maximum(sizes, 1)
+
+    def _parse(self, table: np.ndarray, charges: np.ndarray, columns: np.ndarray, live: np.ndarray) -> np.ndarray:
+        """Bits of each block; ``live[j]`` blocks have more than j characters."""
+        state = np.zeros(columns.shape[1], np.int64)
+        place = np.zeros(columns.shape[1], np.int64)
+        bits = np.zeros(columns.shape[1])
         start = table[self.width:2 * self.width]
         for column, n in zip(columns, live.tolist()):
             if not n:
@@ -108,9 +117,10 @@ class LanguageModel:
             symbol = column[:n]
             following = table.take(state[:n] * self.width + symbol)
             stuck = following == 0
-            phrases[:n] += stuck
-            state[:n] = np.maximum(np.where(stuck, start.take(symbol), following), 1)
-        return phrases
+            state[:n] = np.where(stuck, start.take(symbol), following)
+            place[:n] = np.where(stuck, state[:n] > 0, np.minimum(place[:n] + 1, len(charges) - 1))
+            bits[:n] += charges.take(place[:n])
+        return bits
 
 
 def sample_text(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> dict[str, str]:

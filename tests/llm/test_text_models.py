@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from emoscope.llm.language_id import identify, sample_text
+from emoscope.llm.language_id import LanguageModel, identify, sample_text
 from emoscope.llm.language_model import score_documents
 from emoscope.llm.licences import LicenceScanner, licence_summary, scan_licences
 from emoscope.llm.mixing import fit_rates, mix_to_targets
@@ -42,6 +42,16 @@ def test_languages_of_held_out_text(spark, documents):
     assert {r.lang_pred for r in identify(documents, {}).collect()} == {"und"}
 
 
+def test_languages_with_hardly_any_text_win_nothing():
+    """Made-up languages; three labels have an empty or very short text."""
+    rng = random.Random(7)
+    samples = {lang: invented(lang, 3000, rng) for lang in SYLLABLES}
+    model = LanguageModel(samples | {"a0": "", "a1": "bat", "a2": "no und que"})
+    truth = ["aa", "bb", "cc"] * 20
+    costs = model.costs([invented(lang, 30, rng) for lang in truth])
+    assert [model.languages[i] for i in costs.argmin(axis=0)] == truth
+
+
 def test_language_model_beats_word_frequencies(spark):
     rng = random.Random(4)
     rows = [(i, invented(rng.choice(["aa", "bb"]), 120, rng)) for i in range(300)] + [(300, None), (301, ""), (302, "unseen")]
