@@ -10,8 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emoscope.llm import (exact_dedup, language_id, language_model, licences, mixing, packing, simhash,
-                          token_counts, vector_search, wavelet)
+from emoscope.llm import (exact_dedup, fill_in_middle, importance_sampling, language_id, language_model, licences, mixing,
+                          packing, repeated_text, simhash, token_counts, vector_search, wavelet)
 from emoscope.llm.tokens import tokenizer_path
 from emoscope.session import checkpoint_dir
 
@@ -19,6 +19,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 4096
 SHINGLE_WORDS, MAX_BITS = 4, 4
+REPEATED_BYTES = 400
 #: Wanted shares of the corpus's tokens by domain of the labels table; toxic text gets none.
 DOMAIN_WEIGHTS = {"good": 0.85, "plain": 0.15}
 
@@ -95,3 +96,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is passages of 400 bytes or more that occur elsewhere, and what is left."""
+    found = repeated_text.remove_repeats(_table(spark, folder, "documents"), REPEATED_BYTES)
+    return found.select(
+        "doc_id", "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.coalesce(F.sha2("kept", 256), "text_sha256").alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are rearranged for filling in the middle, with checksums of the new and the restored text."""
+    found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they look like the texts of the benchmark."""
+    return importance_sampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
