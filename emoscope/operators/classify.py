@@ -3,8 +3,8 @@
 * Quadrant agreement: a Gaussian-kernel support-vector classifier, as random
   Fourier features (JVM column expressions) fed to MLlib's ``LinearSVC`` with
   balanced class weights ``n / (2 n_class)``.
-* Large error: MLlib gradient-boosted trees with log loss; the score is the
-  predicted probability of class 1.
+* Large error: gradient-boosted trees with log loss, grown from the label counts
+  of cells of feature values; the score is the predicted probability of class 1.
 
 Both split their rows with the seeded holdout rule of the regressors, and
 their outputs have the scored-table shape the evaluation jobs read.
@@ -12,13 +12,15 @@ their outputs have the scored-table shape the evaluation jobs read.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emoscope.operators.cells import held_out_predictions
 from emoscope.operators.kernel import fourier_features, fourier_weights, pooled_gamma
 from emoscope.operators.models import FEATURES, ROW_KEY, holdout_split
+from emoscope.operators.trees import boost_labels
 from emoscope.session import materialize
 
 
@@ -43,7 +45,7 @@ def fit_agreement_classifier(rows: DataFrame, n_features: int = 100, c: float =
     for label, cnt in counts.items():
         weight = F.when(F.col("label") == label, F.lit(n / (2.0 * cnt))).otherwise(weight)
     w, b = fourier_weights(pooled_gamma(train), n_features, seed)
-    train_f = fourier_features(train, w, b).withColumn("_w", weight).persist()
+    train_f = materialize(fourier_features(train, w, b).withColumn("_w", weight))
     svc = LinearSVC(labelCol="label", weightCol="_w", regParam=1.0 / (c * max(n, 1)),
                     maxIter=100, standardization=False, fitIntercept=True)
     if len(counts) < 2:
@@ -67,21 +69,14 @@ def error_rows(paired: DataFrame, labels: DataFrame, dimension: str = "valence")
 def fit_error_classifier(rows: DataFrame, test_share: float = 0.2, seed: int = 42,
                          cutoff: float = 0.5) -> DataFrame:
     """Boosted trees on the train side; test rows with score and prediction."""
-    from pyspark.ml.classification import GBTClassifier
-
     split = materialize(holdout_split(rows, test_share, seed))
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assemble.transform(split.filter(F.col("side") == "train"))
-    test = assemble.transform(split.filter(F.col("side") == "test"))
-    labels = [r[0] for r in train.select("label").distinct().collect()]
-    if len(labels) < 2:
-        score = F.lit(float(labels[0]) if labels else 0.0)
-        scored = test.withColumn("score", score)
-    else:
-        model = GBTClassifier(labelCol="label", maxIter=100, maxDepth=6, seed=seed,
-                              lossType="logistic").fit(train)
-        scored = model.transform(test).withColumn(
-            "score", vector_to_array("probability")[1])
+    labelled = split.withColumns({"target": F.lit("error"), "y": F.col("label").cast("double")})
+    scored = held_out_predictions(labelled, _error_learner, FEATURES, "side", ["test"])
     return scored.select(
-        *ROW_KEY, "subject", "stimulus", *FEATURES, "error", "label", "score",
-        F.when(F.col("score") > cutoff, 1).otherwise(0).alias("prediction"))
+        *ROW_KEY, "subject", "stimulus", *FEATURES, "error", "label", F.col("predicted").alias("score"),
+        F.when(F.col("predicted") > cutoff, 1).otherwise(0).alias("prediction"))
+
+
+def _error_learner(cells: pd.DataFrame) -> np.ndarray:
+    n = cells["n"].to_numpy(float)
+    return boost_labels(cells[["b0", "b1"]].to_numpy(), n, (n * cells["mean"].to_numpy()).round())

@@ -14,28 +14,30 @@ Scale notes
   aggregate per (target, fold) yields the sufficient statistics; the model of
   fold f uses the totals minus fold f, so all ten cross-validation fits cost a
   single pass over the rows.
-* Boosted trees grow from per-cell sums (:mod:`emoscope.operators.boosting`);
-  one aggregate over the rows serves every fold.
-* The random forest runs on MLlib. Cross-validation fits its folds concurrently
-  from a small thread pool; each fit is itself a distributed Spark job.
+* All other regressors learn from cells of feature values
+  (:mod:`emoscope.operators.cells`): one aggregate over the rows serves every
+  target and fold, and the models are fitted side by side, one per task.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emoscope.operators.boosting import SETTINGS, boosted_predictions
+from emoscope.operators import trees
+from emoscope.operators.cells import Learner, held_out_predictions
+from emoscope.operators.kernel import kernel_learner
+from emoscope.operators.neural import neural_learner
 from emoscope.operators.ranking import hash_rank
 from emoscope.session import materialize
 
 FEATURES = ["valence_survey", "arousal_survey"]
 TARGETS = ["valence", "arousal"]
 ROW_KEY = ["survey_upload_id", "survey_row"]
+#: Trees, their depth and learning rate.
+BOOSTING = {"boosted": (100, 3, 0.1), "deep_boosted": (100, 6, 0.3)}
 ESTIMATORS = ["linear", "ridge", "forest", "boosted", "deep_boosted", "neural", "kernel"]
 
 
@@ -168,98 +170,50 @@ def baseline_mae(folded: DataFrame, targets=TARGETS) -> DataFrame:
     return others.join(mae, ["target", "fold"]).select("target", "fold", "n", "baseline", "mae")
 
 
-def _closed_fold_predictions(long_rows: DataFrame, alpha: float) -> DataFrame:
-    models = _fold_stats(long_rows).select("target", "fold",
-                                           *_solve(alpha, unique_only=alpha == 0.0))
-    return long_rows.join(F.broadcast(models), ["target", "fold"]).withColumn(
-        "predicted", _predict_linear(long_rows))
+def _closed_predictions(long_rows: DataFrame, part: str, alpha: float) -> DataFrame:
+    """Each part predicted by the closed-form fit to all other parts."""
+    folded = long_rows.withColumnRenamed(part, "fold")
+    models = _fold_stats(folded).select("target", "fold", *_solve(alpha, unique_only=alpha == 0.0))
+    # One row per (target, part), so broadcast.
+    return folded.join(F.broadcast(models), ["target", "fold"]).withColumn(
+        "predicted", _predict_linear(folded)).withColumnRenamed("fold", part)
 
 
-# ---------------------------------------------------------------------------
-# MLlib estimators.
-
-def _assembled(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
-
-
-class ForestRegressor:
-    """An MLlib random forest of 100 fully grown trees."""
-
-    def __init__(self, seed: int = 42):
-        self.seed = seed
+def _boosted_learner(name: str, cells) -> list:
+    n = cells["n"].to_numpy(float)
+    return trees.boost(cells[["b0", "b1"]].to_numpy(), n, n * cells["mean"].to_numpy(), *BOOSTING[name])
 
-    def fit(self, train: DataFrame) -> "FittedForest":
-        from pyspark.ml.regression import RandomForestRegressor
 
-        forest = RandomForestRegressor(
-            labelCol="y", numTrees=100, maxDepth=30, featureSubsetStrategy="all",
-            minInstancesPerNode=1, subsamplingRate=1.0, seed=self.seed, maxBins=64)
-        return FittedForest(forest.fit(_assembled(train)))
+def _forest_learner(seed: int, cells) -> list:
+    n = cells["n"].to_numpy(float)
+    return trees.forest(cells[["b0", "b1"]].to_numpy(), n, n * cells["mean"].to_numpy(), seed=seed)
 
 
-class FittedForest:
-    def __init__(self, model):
-        self.model = model
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(_assembled(df)).withColumnRenamed("prediction", "predicted").drop("features")
-
-
-def make_estimator(name: str, seed: int = 42):
-    """The estimator named ``name``: an object with ``fit(train) -> model.predict(df)``."""
+def learner(name: str, seed: int = 42) -> Learner:
+    """The estimator named ``name`` as a function of a table of cells."""
+    if name in BOOSTING:
+        return partial(_boosted_learner, name)
     if name == "forest":
-        return ForestRegressor(seed)
+        return partial(_forest_learner, seed)
     if name == "neural":
-        from emoscope.operators.neural import NeuralRegressor
-
-        return NeuralRegressor(seed=seed)
+        return partial(neural_learner, seed=seed)
     if name == "kernel":
-        from emoscope.operators.kernel import KernelRegressor
-
-        return KernelRegressor(seed=seed)
-    if name in ("linear", "ridge"):
-        return ClosedFormRegressor(0.0 if name == "linear" else 1.0)
+        return partial(kernel_learner, seed=seed)
     raise ValueError(f"unknown estimator {name!r}")
 
 
-class ClosedFormRegressor:
-    def __init__(self, alpha: float):
-        self.alpha = alpha
-
-    def fit(self, train: DataFrame) -> "ClosedFormModel":
-        stats = _stats(train.withColumn("_k", F.lit(0)), ["_k"])
-        coefs = stats.select(*_solve(self.alpha, unique_only=False)).first()
-        return ClosedFormModel(coefs)
-
-
-class ClosedFormModel:
-    def __init__(self, row):
-        self.b0 = row["intercept"]
-        self.b1 = row["coef_valence_survey"]
-        self.b2 = row["coef_arousal_survey"]
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            "predicted", F.lit(self.b0) + F.lit(self.b1) * F.col(FEATURES[0])
-            + F.lit(self.b2) * F.col(FEATURES[1]))
+def part_predictions(long_rows: DataFrame, estimator: str, part: str, held_out: list, seed: int = 42) -> DataFrame:
+    """The rows of the parts in ``held_out``, each predicted by a model that learned from all other parts."""
+    if estimator in ("linear", "ridge"):
+        return _closed_predictions(long_rows, part, float(estimator == "ridge")).where(F.col(part).isin(held_out))
+    return held_out_predictions(long_rows, learner(estimator, seed), FEATURES, part, held_out, estimator == "kernel")
 
 
 def holdout_predictions(rows: DataFrame, estimator: str, targets=TARGETS,
                         test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Fit on the train side, predict the test side; one row per (target, test row)."""
     split = materialize(holdout_split(rows, test_share, seed))
-    long_rows = long_targets(split, targets, ("side",))
-    if estimator in SETTINGS:
-        out = boosted_predictions(long_rows, estimator, FEATURES, "side", ["test"]).where("side = 'test'")
-    elif split.isEmpty():
-        out = long_rows.withColumn("predicted", F.lit(None).cast("double"))
-    else:
-        outs = []
-        for target in targets:
-            of_target = long_rows.where(F.col("target") == target)
-            model = make_estimator(estimator, seed).fit(of_target.where("side = 'train'"))
-            outs.append(model.predict(of_target.where("side = 'test'")))
-        out = reduce(DataFrame.unionByName, outs)
+    out = part_predictions(long_targets(split, targets, ("side",)), estimator, "side", ["test"], seed)
     return out.select("target", *ROW_KEY, "subject", "stimulus",
                       F.col("y").alias("actual"), "predicted")
 
@@ -292,34 +246,11 @@ def quality_by_subject(predictions: DataFrame, ids: DataFrame) -> DataFrame:
         "target", "subject", "subject_id", "n_test", "mae")
 
 
-def fold_predictions(folded: DataFrame, estimator: str, targets=TARGETS,
-                     seed: int = 42, parallelism: int = 20) -> DataFrame:
+def fold_predictions(folded: DataFrame, estimator: str, targets=TARGETS, seed: int = 42) -> DataFrame:
     """Out-of-fold predictions: each fold predicted by a model fit on the others."""
-    long_rows = long_targets(folded, targets, ("fold",))
-    if estimator in ("linear", "ridge"):
-        return _closed_fold_predictions(long_rows, 0.0 if estimator == "linear" else 1.0) \
-            .select("target", "fold", *ROW_KEY, "y", "predicted")
-    if estimator in SETTINGS:
-        folds = [r.fold for r in folded.select("fold").distinct().collect()] or [0]
-        return boosted_predictions(long_rows, estimator, FEATURES, "fold", folds).select(
-            "target", "fold", *ROW_KEY, "y", "predicted")
-    long_rows = materialize(long_rows)
-    if long_rows.isEmpty():
-        return long_rows.select("target", "fold", *ROW_KEY, "y", F.lit(None).cast("double").alias("predicted"))
-    keys = long_rows.select("target", "fold").distinct().orderBy("target", "fold").collect()
-
-    def one(key):
-        target, fold = key["target"], key["fold"]
-        rows_t = long_rows.filter(F.col("target") == target)
-        model = make_estimator(estimator, seed).fit(rows_t.filter(F.col("fold") != fold))
-        return model.predict(rows_t.filter(F.col("fold") == fold))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(one, keys))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("target", "fold", *ROW_KEY, "y", "predicted")
+    folds = [r.fold for r in folded.select("fold").distinct().collect()] or [0]
+    return part_predictions(long_targets(folded, targets, ("fold",)), estimator, "fold", folds, seed).select(
+        "target", "fold", *ROW_KEY, "y", "predicted")
 
 
 def cross_validation_report(folded: DataFrame, estimator: str, targets=TARGETS,

@@ -29,6 +29,18 @@ from emoscope.sources.tables import read_table
 from emoscope.streaming import ingest as stream
 
 
+def _export_folder(spark: SparkSession) -> str:
+    """A new folder beside the checkpoints, for exports that name no other place."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/exports/{uuid.uuid4().hex}"
+
+
+def _exported(rows: DataFrame, out: str | None) -> DataFrame:
+    """``rows``, computed once and also written as CSV to ``out``."""
+    rows = materialize(rows)
+    write_csv(rows, out or _export_folder(rows.sparkSession))
+    return rows
+
+
 def current_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per workbook name: the upload that counts (latest arrival, then larger id), how
     many uploads it replaced, and whether it carries survey and norm sheets.
@@ -97,17 +109,20 @@ def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).compared
 
 
-def norm_distance_by_subject(spark: SparkSession, folder: str) -> DataFrame:
+def norm_distance_by_subject(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per athlete: is the face or the self-report closer to the normative rating? Mean
-    distances of both.
+    distances of both, also written as CSV to ``out``.
     """
     s = Study(spark, folder)
-    return compare.norm_distance_by_subject(s.norm_compared, s.ids)
+    return _exported(compare.norm_distance_by_subject(s.norm_compared, s.ids), out)
 
 
-def norm_distance_by_stimulus(spark: SparkSession, folder: str) -> DataFrame:
-    """Per image: mean distance of face and self-report to its normative rating."""
-    return compare.norm_distance_by_stimulus(Study(spark, folder).norm_compared).orderBy("stimulus")
+def norm_distance_by_stimulus(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per image: mean distance of face and self-report to its normative rating, also written
+    as CSV to ``out``.
+    """
+    distances = compare.norm_distance_by_stimulus(Study(spark, folder).norm_compared)
+    return _exported(distances, out).orderBy("stimulus")
 
 
 def quadrant_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,12 +201,16 @@ def emotion_range(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.emotion_range(Study(spark, folder).tagged)
 
 
-def subject_scope_stats(spark: SparkSession, folder: str) -> DataFrame:
+def subject_scope_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Frame-weighted mean and peak valence and arousal per athlete in every scope: all images,
     each image, outside.
+
+    ``out`` gets a CSV of means and one of peaks for every scope.
     """
     s = Study(spark, folder)
-    return profiles.subject_scope_stats(s.tagged, s.ids)
+    stats = materialize(profiles.subject_scope_stats(s.tagged, s.ids))
+    profiles.export_scope_stats(stats, out or _export_folder(spark))
+    return stats
 
 
 def emotion_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,9 +325,11 @@ def error_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.orderBy(F.desc("n_errors"), "by", "value")
 
 
-def predicted_high_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows predicted as large-error cases, by descending score, for review and export."""
-    return evaluate.predicted_high_errors(_scored(spark, folder))
+def predicted_high_errors(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows predicted as large-error cases, by descending score, also written as CSV to ``out``."""
+    scored = materialize(_scored(spark, folder))
+    evaluate.export_predicted_high_errors(scored, out or _export_folder(spark))
+    return evaluate.predicted_high_errors(scored)
 
 
 def error_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -420,7 +441,18 @@ def regression_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def shapley_values(spark: SparkSession, folder: str, estimator: str = "forest") -> DataFrame:
     """Per test row: each self-report feature's contribution to a tree model's prediction."""
-    return explain.shapley_values(_training(spark, folder), estimator)
+    return explain.shapley_values(_training(spark, folder), estimator).drop("subject", "stimulus", *models.FEATURES)
+
+
+def self_report_influence(spark: SparkSession, folder: str, estimator: str = "deep_boosted",
+                          out: str | None = None) -> DataFrame:
+    """Which self-report value moves a regressor's predictions most, and in which direction.
+
+    The contributions behind it, one row per target and test row with all train
+    rows as background, are written as CSV to ``out``.
+    """
+    return explain.influence(_exported(
+        explain.shapley_values(_training(spark, folder), estimator, background_size=None), out))
 
 
 def agreement_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,9 +474,16 @@ def error_classifier(spark: SparkSession, folder: str, dimension: str = "valence
     return classify.fit_error_classifier(rows)
 
 
-def classifier_reports(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
-    """How well the study's three classifiers do on held-out rows."""
-    return classifier_analysis(spark, folder, threshold)["summary"]
+def classifier_reports(spark: SparkSession, folder: str, threshold: float = 0.3, out: str | None = None) -> DataFrame:
+    """How well the study's three classifiers do on held-out rows.
+
+    Every part of the error analysis behind it is written as CSV to a folder of its own in ``out``.
+    """
+    out, parts = out or _export_folder(spark), classifier_analysis(spark, folder, threshold)
+    summary = materialize(parts.pop("summary"))
+    for name, part in parts.items():
+        write_csv(part, f"{out}/{name}")
+    return summary
 
 
 def classifier_analysis(spark: SparkSession, folder: str, threshold: float = 0.3) -> dict[str, DataFrame]:
@@ -563,8 +602,7 @@ def subject_overview_export(spark: SparkSession, folder: str, out: str | None =
     overview = _overview(s)
     rows = materialize(members.join(overview, "subject").select(
         "team", *overview.columns))
-    write_csv(rows.repartition("team"), out or f"{checkpoint_dir(spark).rstrip('/')}/exports/{uuid.uuid4().hex}",
-              mode, partition_by="team")
+    write_csv(rows.repartition("team"), out or _export_folder(spark), mode, partition_by="team")
     return rows
 
 
