@@ -5,10 +5,11 @@ and ``content`` (the bytes). One task reads a workbook with the standard library
 since a workbook is a zip of XML parts, and emits its sheet rows as cell texts by
 position. Naming the columns is a plain projection on the JVM: the frame sheet by
 position, the survey and norm sheets by their headers. Work grows with the number
-of workbooks, and only the sheets asked for are parsed.
+of workbooks.
 
-A file counts as damaged if it can't be opened, or one of the three sheets can't be
-read to its end. Such a file gives no rows at all.
+A file counts as damaged if it can't be opened, or any cell of the three sheets can't
+be read: a text that isn't there, a time that is no number, a place outside the
+sheet. Such a file gives no rows at all, but a reason, and the others are read on.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
-from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,19 +53,20 @@ NORM_TYPES = {"valence_norm": "double", "arousal_norm": "double"}
 ROWS_PER_BATCH = 5000
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-#: What a broken archive, a broken part or a missing part raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError, expat.ExpatError,
-           NotImplementedError, RuntimeError)
-
-
-class DamagedWorkbook(ValueError):
-    """The file isn't a workbook that can be read to its end."""
+#: Columns of a sheet, A to XFD.
+_MOST_COLUMNS = 16_384
+#: What a broken archive, a broken or missing part, or a cell that makes no sense raises.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, LookupError, ValueError, TypeError, ArithmeticError,
+           ET.ParseError, NotImplementedError, RuntimeError)
 
 
 def _column_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]{1,3}(?=[0-9]+$)", ref)
     n = 0
-    for ch in re.match(r"[A-Z]+", ref).group(0):
+    for ch in letters[0] if letters else "":
         n = n * 26 + (ord(ch) - 64)
+    if not 0 < n <= _MOST_COLUMNS:
+        raise ValueError(f"no cell {ref!r}")
     return n - 1
 
 
@@ -81,20 +82,12 @@ def _time_text(fraction: str) -> str:
 
 
 class Workbook:
-    """An opened workbook whose known sheets are proven readable."""
+    """An opened workbook. What is wrong with it shows while it is read."""
 
     def __init__(self, content: bytes | None):
-        try:
-            self._zip = zipfile.ZipFile(io.BytesIO(content or b""))
-            self.sheets = self._sheet_paths()
-            for name in SHEETS:
-                if name in self.sheets:
-                    # Reading to the end checks the part's checksum and its XML.
-                    with self._zip.open(self.sheets[name]) as part:
-                        expat.ParserCreate().ParseFile(part)
-            self._shared = self._shared_strings()
-        except _DAMAGE as e:
-            raise DamagedWorkbook(f"{type(e).__name__}: {e}") from e
+        self._zip = zipfile.ZipFile(io.BytesIO(content or b""))
+        self.sheets = self._sheet_paths()
+        self._shared = self._shared_strings()
 
     def _sheet_paths(self) -> dict[str, str]:
         book = ET.fromstring(self._zip.read("xl/workbook.xml"))
@@ -116,6 +109,8 @@ class Workbook:
             return (_text(inline) if inline is not None else None) or None, False
         value = cell.findtext(f"{_MAIN}v") or None
         if kind == "s" and value:
+            if int(value) < 0:
+                raise IndexError(f"no text {value}")
             value = self._shared[int(value)] or None
         return value, kind == "n"
 
@@ -141,43 +136,52 @@ class Workbook:
                 row.clear()
 
 
-def _parse_files(sheets: tuple[str, ...]):
-    schema = pa.schema([("upload_id", pa.int64()), ("sheet", pa.string()), ("sheet_row", pa.int32()),
-                        ("cells", pa.list_(pa.string())), ("header", pa.list_(pa.string()))])
+_ROW_SCHEMA = pa.schema([("upload_id", pa.int64()), ("sheet", pa.string()), ("sheet_row", pa.int32()),
+                         ("cells", pa.list_(pa.string())), ("header", pa.list_(pa.string()))])
 
-    def rows(upload_id: int, content: bytes) -> Iterator[dict]:
-        try:
-            book = Workbook(content)
-        except DamagedWorkbook:
-            return
-        for sheet in sheets:
+
+def _read_workbook(upload_id: int, content: bytes | None, sheets: tuple[str, ...]) -> list[pa.RecordBatch]:
+    """A row without a sheet that lists the file's sheets in ``header``, and the rows of ``sheets``.
+
+    All known sheets are read, each once, before anything is handed on. A damaged
+    file has the reason in ``cells`` of its first row, and no others.
+    """
+    held: list[dict] = []
+    batches: list[pa.RecordBatch] = []
+    try:
+        book = Workbook(content)
+        for sheet in SHEETS:
             header = None
             for number, cells in book.rows(sheet):
                 if number == 1:
                     header = None if sheet == FRAMES_SHEET else cells
-                else:
-                    yield {"upload_id": upload_id, "sheet": sheet, "sheet_row": number,
-                           "cells": cells, "header": header}
+                elif sheet in sheets:
+                    held.append({"upload_id": upload_id, "sheet": sheet, "sheet_row": number,
+                                 "cells": cells, "header": header})
+                    if len(held) == ROWS_PER_BATCH:
+                        batches.append(pa.RecordBatch.from_pylist(held, _ROW_SCHEMA))
+                        held = []
+        batches.append(pa.RecordBatch.from_pylist(held, _ROW_SCHEMA))
+        about = {"upload_id": upload_id, "header": list(book.sheets)}
+    except _DAMAGE as e:
+        batches, about = [], {"upload_id": upload_id, "cells": [f"{type(e).__name__}: {e}"], "header": []}
+    return [pa.RecordBatch.from_pylist([about], _ROW_SCHEMA), *batches]
 
+
+def _read_files(files: DataFrame, *sheets: str) -> DataFrame:
+    """What ``_read_workbook`` gives for every file."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
         for batch in batches:
             for upload_id, content in zip(batch.column(0), batch.column(1)):
-                for row in rows(upload_id.as_py(), content.as_py()):
-                    held.append(row)
-                    if len(held) == ROWS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(held, schema)
-                        held = []
-        yield pa.RecordBatch.from_pylist(held, schema)
+                yield from _read_workbook(upload_id.as_py(), content.as_py(), sheets)
 
-    return each
+    return files.select("upload_id", "content").mapInArrow(
+        each, "upload_id long, sheet string, sheet_row int, cells array<string>, header array<string>")
 
 
 def sheet_rows(files: DataFrame, *sheets: str) -> DataFrame:
     """The rows below the header row of the named sheets, with their cells and headers."""
-    return files.select("upload_id", "content").mapInArrow(
-        _parse_files(sheets),
-        "upload_id long, sheet string, sheet_row int, cells array<string>, header array<string>")
+    return _read_files(files, *sheets).where("sheet IS NOT NULL")
 
 
 def _by_name(rows: DataFrame, headers: dict[str, str], types: dict[str, str]) -> DataFrame:
@@ -214,22 +218,14 @@ def image_norms(rows: DataFrame) -> DataFrame:
     return _by_name(rows.where(F.col("sheet") == NORMS_SHEET), NORM_HEADERS, NORM_TYPES)
 
 
+def _contents(read: DataFrame) -> DataFrame:
+    return read.where("sheet IS NULL").select(
+        "upload_id", F.col("header").alias("sheets"), F.try_element_at("cells", F.lit(1)).alias("problem"))
+
+
 def file_contents(files: DataFrame) -> DataFrame:
     """Per file, the sheets it holds and, if it is damaged, why it can't be read (``problem``)."""
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for content in batch.column(1):
-                try:
-                    found.append((list(Workbook(content.as_py()).sheets), None))
-                except DamagedWorkbook as e:
-                    found.append(([], str(e)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s for s, _ in found], pa.list_(pa.string())),
-                 pa.array([p for _, p in found], pa.string())], ["upload_id", "sheets", "problem"])
-
-    return files.select("upload_id", "content").mapInArrow(
-        each, "upload_id long, sheets array<string>, problem string")
+    return _contents(_read_files(files))
 
 
 def study_tables(files: DataFrame, stimulus_windows: DataFrame) -> RawTables:
@@ -238,10 +234,9 @@ def study_tables(files: DataFrame, stimulus_windows: DataFrame) -> RawTables:
     Damaged files stay in ``uploads``, so one that replaces an earlier upload
     still does, with no rows of its own; ``uploads.problem`` tells why.
     """
-    rows = materialize(sheet_rows(files, *SHEETS))
-    uploads = files.select("upload_id", "workbook", "uploaded_at").join(
-        materialize(file_contents(files)), "upload_id")
-    return RawTables(uploads, face_frames(rows), self_reports(rows), image_norms(rows), stimulus_windows)
+    read = materialize(_read_files(files, *SHEETS))
+    uploads = files.select("upload_id", "workbook", "uploaded_at").join(_contents(read), "upload_id")
+    return RawTables(uploads, face_frames(read), self_reports(read), image_norms(read), stimulus_windows)
 
 
 def workbook_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -72,6 +72,25 @@ def test_damaged_files_give_no_rows_and_a_reason(spark):
     assert problems.pop(1) is None and all(problems.values()) and len(problems) == 4
 
 
+def test_unreadable_cells_spoil_their_file_only(spark):
+    """Each of these made-up files has many good frames and one cell that makes no sense."""
+    frames = {n: [1, "00:00:01.0", "Ana"] for n in range(2, 40)}
+    cells = {"text that isn't there": '<c r="C3" t="s"><v>9</v></c>', "text before the first": '<c r="C3" t="s"><v>-1</v></c>',
+             "text number": '<c r="C3" t="s"><v>x</v></c>', "time": '<c r="B3"><v>noon</v></c>',
+             "endless time": '<c r="B3"><v>1e999</v></c>', "place": '<c r="3C"><v>1</v></c>',
+             "far column": '<c r="ZZZZZZ3"><v>1</v></c>'}
+    good = sheet(frames)
+    books = [workbook({"Folha1": good.replace("</sheetData>", f'<row r="40">{c}</row></sheetData>')}, "<si><t>a</t></si>")
+             for c in cells.values()]
+    books.append(workbook({"Folha1": good.replace('<row r="3">', '<row r="three">')}))
+    books.append(workbook({"Folha1": good, "OASIS_ref": sheet({2: [1]}).replace('r="A2"', 'r="?"')}))
+    table = files(spark, (0, "good", workbook({"Folha1": good})), *[(i + 1, "bad", b) for i, b in enumerate(books)])
+    rows = workbooks.sheet_rows(table.coalesce(1), "Folha1").groupBy("upload_id").count().collect()
+    assert [tuple(r) for r in rows] == [(0, 38)]
+    problems = {r.upload_id: r.problem for r in workbooks.file_contents(table).collect()}
+    assert problems.pop(0) is None and len(problems) == len(books) and all(problems.values())
+
+
 def test_unknown_survey_columns_are_kept(spark):
     book = workbook({"inqueritos": sheet({1: ["Shoe size", "Imagem", "Jogadora"], 2: [38, 4, "Ana"]})})
     row = workbooks.self_reports(workbooks.sheet_rows(files(spark, (1, "a", book)), "inqueritos")).first()
