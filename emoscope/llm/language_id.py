@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from emoscope.llm.batches import id_and_text, rows_and_texts
 from emoscope.llm.suffix_automaton import SuffixAutomaton
@@ -149,6 +150,19 @@ def sample_text(labelled: DataFrame, chars: int = SAMPLE_CHARS) -> dict[str, str
     return {lang: "\n".join(found) for lang, found in samples.items()}
 
 
+def _predict(known: LanguageModel | None, texts: list[str]) -> tuple[list[str], np.ndarray]:
+    """The language of each text and by how much it beats the second."""
+    names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    written = [i for i, t in enumerate(texts) if known and any(map(str.isalpha, t))]
+    if written:
+        costs = known.costs([texts[i] for i in written])
+        for i, best in zip(written, costs.argmin(axis=0).tolist()):
+            names[i] = known.languages[best]
+        first, second = np.sort(np.vstack([costs, np.full(len(written), np.inf)]), axis=0)[:2]
+        scores[written] = 1 - first / second
+    return names, scores
+
+
 def identify(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, lang_pred, score) per row of ``docs``, from the text alone.
 
@@ -156,22 +170,32 @@ def identify(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id", t
     A text that is null or has no letter, and any text when there are no
     samples, is ``und`` with score 0. Languages that tie: the first by name.
     """
-    spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(LanguageModel(samples) if samples else None)
+    model = docs.sparkSession.sparkContext.broadcast(LanguageModel(samples) if samples else None)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = model.value
         for batch, texts in rows_and_texts(batches):
-            names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            written = [i for i, t in enumerate(texts) if known and any(map(str.isalpha, t))]
-            if written:
-                costs = known.costs([texts[i] for i in written])
-                best = costs.argmin(axis=0)
-                for i, b in zip(written, best.tolist()):
-                    names[i] = known.languages[b]
-                first, second = np.sort(np.vstack([costs, np.full(len(written), np.inf)]), axis=0)[:2]
-                scores[written] = 1 - first / second
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, _predict(model.value, texts))],
+                                             ["doc_id", "lang_pred", "score"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(each, "doc_id long, lang_pred string, score double")
+
+
+def with_language(docs: DataFrame, samples: dict[str, str], text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, with the language from the text in ``lang_col``.
+
+    All other columns pass through, whatever they are called, so the result needs
+    no join and rows with the same id, or without one, keep their own language.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(LanguageModel(samples) if samples else None)
+    others = [c for c in docs.columns if c not in (text_col, lang_col)]
+    written = docs.where(F.col(text_col).rlike("\\p{L}")).select(
+        F.col(text_col).alias("text"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in rows_and_texts(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_predict(model.value, texts)[0])],
+                                             [*batch.schema.names, "found"])
+
+    named = {text_col: "text", lang_col: "found"} | {c: f"c{i}" for i, c in enumerate(others)}
+    return written.mapInArrow(each, StructType([*written.schema, StructField("found", StringType())])).select(
+        *[F.col(named[c]).alias(c) for c in docs.columns])
