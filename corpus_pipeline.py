@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emoscope.llm import exact_dedup, language_id, mixing, packing, queries, simhash
 from emoscope.llm.tokens import tokenizer_path
-from emoscope.session import materialize
+from emoscope.session import materialize, temporary_tables
 
 #: Documents with a lower rate in the mix are left out; the others stay once.
 LEAST_RATE = 0.5
@@ -22,43 +22,42 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A label that came with a document is what the others are learned from.
     """
-    found = language_id.identify(docs, language_id.sample_text(docs)).where(
-        F.col("lang_pred") != language_id.UNDETERMINED)
-    languages = materialize(found.groupBy("doc_id").agg(F.first("lang_pred").alias("lang_pred")))
-    kept = docs.where("text RLIKE '\\\\p{L}'").join(languages, "doc_id")
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return language_id.with_language(docs, language_id.sample_text(docs))
 
 
-def _one_row_each(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row for each document of ``kept`` (doc_id, or doc_id and text_sha256), however often it was delivered.
+def _apply(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row for each document that a row of ``verdicts`` (doc_id, kept, maybe text_sha256) keeps.
 
-    Rows that share an id are the same document if their texts are equal but for
-    white space; the longest stays. Only such rows are grouped by their text.
+    Few documents go, so ``docs`` are matched with the ids of those alone. Rows that
+    share an id are the same document if their texts are equal but for white
+    space; the longest stays. Rows without an id can't be told apart by a verdict
+    and stay.
     """
-    ids = materialize(docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
-                      .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")))
-    once = docs.join(ids.where("n = 1"), "doc_id", "left_semi").select(docs.columns)
-    repeated = ids.where("n > 1")
+    ids = verdicts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("kept").alias("kept"))
+    going = materialize(ids.where("doc_id IS NOT NULL AND (n > 1 OR NOT kept)"))
+    rest = docs.join(going, "doc_id", "left_anti").select(docs.columns)
+    repeated = going.where("kept")
     if repeated.isEmpty():
-        return once
+        return rest
     text = exact_dedup.normalised(F.coalesce("text", F.lit("")))
     rows = docs.join(repeated, "doc_id", "left_semi").select(
         "doc_id", F.sha2(text, 256).alias("text_sha256"), F.struct(*docs.columns).alias("document"))
-    longest = rows.join(kept.distinct(), kept.columns, "left_semi").groupBy("doc_id", "text_sha256").agg(
+    if "text_sha256" in verdicts.columns:
+        rows = rows.join(verdicts.where("kept"), ["doc_id", "text_sha256"], "left_semi")
+    longest = rows.groupBy("doc_id", "text_sha256").agg(
         F.max_by("document", F.coalesce(F.length("document.text"), F.lit(0))).alias("document"))
-    return once.unionByName(longest.select("document.*"))
+    return rest.unionByName(longest.select("document.*"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for white space, the longest stays."""
-    kept = exact_dedup.duplicate_groups(docs).where("kept").select("doc_id", "text_sha256")
-    return _one_row_each(docs, materialize(kept))
+    return _apply(docs, materialize(exact_dedup.duplicate_groups(docs).select("doc_id", "text_sha256", "kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id stays."""
     groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
-    return _one_row_each(docs, materialize(groups.where("doc_id = component_id").select("doc_id").distinct()))
+    return _apply(docs, groups.select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +67,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     else it is.
     """
     rates = mixing.mix_without(docs, queries.label_domains(spark, sf_dir), "toxic")
-    kept = rates.where(F.col("rate") >= LEAST_RATE).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    going = materialize(rates.groupBy("doc_id").agg(F.max("rate").alias("rate")).where(F.col("rate") < LEAST_RATE))
+    return docs.join(going, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,8 +86,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table in ``sf_dir``; each result is a table of its own."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents table in ``sf_dir``.
+
+    Each result is a table of its own. Once it is written, the tables that the
+    stage worked with and the one that it read are deleted.
+    """
+    docs, read = spark.read.parquet(f"{sf_dir}/documents.parquet"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_tables(spark) as made:
+            docs = materialize(stage(spark, docs, sf_dir))
+            written = made.pop()
+            made.extend(read)
+        read = [written]
     return docs
