@@ -4,7 +4,7 @@ Most documents have no domain label. A classifier, learned from the labelled
 ones, gives every other document a probability for each domain. Then each
 document gets a rate, how often it should be used, such that the expected
 tokens of every domain, summed over documents by rate, tokens and probability,
-meet the targets. Of all such rates the most even ones are taken.
+meet the targets. They are found by projected gradient steps from even use on.
 
 The classifier has two layers. Every word has a log weight for each domain, from
 the labelled texts that have it; words met in fewer than two texts share one. A
@@ -38,8 +38,8 @@ LABELLED_DOCS = 20_000
 SMOOTHING, RIDGE = 5.0, 1.0
 #: Runs of letters and digits, and runs of other signs: punctuation and markup are words of their own.
 WORD = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
-#: The slope (share of all tokens) at which the rates are final, and the pull of their weights towards 1.
-TOLERANCE, EVENNESS = 1e-6, 1e-4
+#: The rates are final once a step moves less than this share of all tokens, or after so many steps.
+TOLERANCE, MOST_STEPS = 1e-5, 40
 
 
 class Classifier(NamedTuple):
@@ -184,12 +184,16 @@ def with_memberships(docs: DataFrame, labelled: DataFrame, known: Classifier) ->
 def fit_rates(members: DataFrame, targets: list[float]) -> F.Column:
     """The rate of a row of ``members`` (n_tokens, membership) as an expression.
 
-    ``targets`` are token totals, one per domain. The rates are the most even
-    ones that meet them: each is a weighted sum of the document's memberships,
-    or 0 if that is negative, and Newton steps find the weights. A domain with
-    target 0 has weight 0, so a document loses what it probably has of it; what
-    can't be told from wanted text stays. Other targets that are out of reach
-    are met as far as weights of bounded size can.
+    ``targets`` are token totals, one per domain. Projected gradient steps lower
+    the squared misses of the totals: each step adds to a document's rate what its
+    memberships say of the misses, and a rate that would be negative becomes 0.
+    Steps are scaled by the domain matrix, the tokens that two domains have in
+    common in documents in use, and end when the rates no longer move. Out of
+    reach targets are met as closely as can be.
+
+    A document starts with the share of it that isn't of a domain with target 0,
+    and only the totals of other domains are fitted. So it loses what it probably
+    has of an unwanted domain; what can't be told from wanted text stays.
     """
     wanted = [i for i, t in enumerate(targets) if t > 0]
     whole = members.agg(F.sum("n_tokens")).first()[0] or 0
@@ -199,36 +203,34 @@ def fit_rates(members: DataFrame, targets: list[float]) -> F.Column:
     aim = np.array([targets[i] for i in wanted]) / whole
     pairs = [(i, j) for i in range(len(wanted)) for j in range(i + 1)]
 
-    def rate(factors: np.ndarray) -> F.Column:
-        return F.greatest(F.lit(0.0), sum((s * f for s, f in zip(share, factors.tolist())), F.lit(0.0)))
+    def moved(rate: F.Column, by: np.ndarray) -> F.Column:
+        return F.greatest(F.lit(0.0), rate - sum((s * x for s, x in zip(share, by.tolist())), F.lit(0.0)))
 
-    def measure(factors: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """What the steps make least, its slope (the misses), and how the slope changes."""
-        used = members.select("membership", "n_tokens", rate(factors).alias("rate"))
+    def measure(before: F.Column, rate: F.Column) -> tuple[np.ndarray, np.ndarray, float]:
+        """The misses, the domain matrix, and how far the rates moved, as shares of all tokens."""
+        used = members.select("membership", "n_tokens", before.alias("before"), rate.alias("rate"))
         live = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
-        tokens = F.col("rate") * F.col("n_tokens")
         sums = np.array([x or 0.0 for x in used.agg(
-            F.sum(F.col("rate") * tokens), *[F.sum(tokens * s) for s in share],
+            F.sum(F.col("n_tokens") * F.abs(F.col("rate") - F.col("before"))),
+            *[F.sum(F.col("rate") * F.col("n_tokens") * s) for s in share],
             *[F.sum(live * share[i] * share[j]) for i, j in pairs]).first()], float) / whole
-        bend = np.zeros((len(wanted), len(wanted)))
+        common = np.zeros((len(wanted), len(wanted)))
         for (i, j), x in zip(pairs, sums[1 + len(wanted):]):
-            bend[i, j] = bend[j, i] = x
-        off = factors - 1
-        return (sums[0] / 2 - factors @ aim + EVENNESS * off @ off / 2, sums[1:1 + len(wanted)] - aim + EVENNESS * off,
-                bend + EVENNESS * np.eye(len(wanted)))
-
-    factors = np.ones(len(wanted))
-    now, slope, bend = measure(factors)
-    while np.abs(slope).max() > TOLERANCE:
-        step, size = np.linalg.solve(bend, slope), 1.0
-        then = measure(factors - step)
-        while then[0] > now - size * (slope @ step) / 1e4 and size > 1e-6:
-            size /= 2
-            then = measure(factors - size * step)
-        if size <= 1e-6:
+            common[i, j] = common[j, i] = x
+        return sums[1:1 + len(wanted)] - aim, common, sums[0]
+
+    rate = sum(share[1:], share[0])
+    miss, common, _ = measure(rate, rate)
+    for _ in range(MOST_STEPS):
+        # The plain step never overshoots, since memberships are 1 at most; the scaled one is longer.
+        for by in (np.linalg.pinv(common, 1e-9, hermitian=True) @ miss, miss):
+            new_miss, new_common, way = measure(rate, moved(rate, by))
+            if new_miss @ new_miss <= miss @ miss:
+                break
+        rate, miss, common = moved(rate, by), new_miss, new_common
+        if way < TOLERANCE:
             break
-        factors, (now, slope, bend) = factors - size * step, then
-    return rate(factors)
+    return rate
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],

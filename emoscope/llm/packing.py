@@ -144,5 +144,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     loose = packed.where("sequence_id IS NULL").select(*NAMES[:5])
     tokens = loose.agg(F.sum("length")).first()[0] or 0
     tasks = 1 + tokens // (capacity * SEQUENCES_PER_TASK)
-    again = loose.repartition(tasks, "doc_id", "piece").mapInArrow(pack_again, PIECES)
+    # In a fixed order, so that a task that runs again packs its rows as before.
+    again = loose.repartition(tasks, "doc_id", "piece").sortWithinPartitions(*NAMES[:5]).mapInArrow(pack_again, PIECES)
     return packed.where("sequence_id IS NOT NULL").unionByName(again)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -15,6 +16,9 @@ WORD_END = "</w>"
 #: Words with these go through the whole tokenizer: special tokens, characters that libraries
 #: count differently as white space, and letters whose small form depends on their place.
 DELICATE = regex.compile(r"<\||[\x1c-\x1f\x85\u03a3\u0130]")
+#: Where a mark follows a Latin letter. Tokens don't span such a place, and most rare words are
+#: common ones with a mark at the end. The letters are a-z and, in UTF-8, those from U+00C0 to U+00FF.
+WORD_AND_MARK = re.compile(rb"[!,.:;?](?:(?<=[A-Za-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -30,7 +34,7 @@ class WordTokenizer:
     encoded once and its ids are kept as little-endian 32-bit integers. New
     words are split by the tokenizer's own pattern, and all runs that are new
     are merged in one call; the marks on their last tokens tell them apart. The
-    memory is emptied at ``limit`` words, which bounds it whatever the input.
+    memory is halved at ``limit`` words, which bounds it whatever the input.
     """
 
     def __init__(self, definition: str, limit: int = 400_000):
@@ -63,10 +67,13 @@ class WordTokenizer:
         for text in texts:
             data = text.encode("utf-8")
             # Special tokens are told by their case, so a text that may hold one keeps its own.
-            parts.append((data if b"<|" in data else data.lower()).split())
+            data = data if b"<|" in data else data.lower()
+            parts.append(WORD_AND_MARK.sub(rb" \g<0>", data).split())
         words = self._words
         if len(words) > self._limit:
-            words.clear()
+            # Common words come early, so the older half is the one to keep.
+            for word in list(words)[self._limit // 2:]:
+                del words[word]
         new = list(set().union(*parts).difference(words))
         if new:
             self._learn(new)

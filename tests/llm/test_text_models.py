@@ -141,3 +141,24 @@ def test_rates_reach_targets_of_similar_documents(spark):
     assert abs((0.55 * first + 0.45 * second) / 2 - 0.475) < 0.001 and abs(first + second - 2) < 0.001
     alike = spark.createDataFrame([(1, [0.5, 0.5]), (3, [0.5, 0.5])], "n_tokens long, membership array<double>")
     assert all(abs(r.rate - 1) < 0.001 for r in alike.select(fit_rates(alike, [1.0, 3.0]).alias("rate")).collect())
+
+
+def test_rates_equal_those_of_a_plain_solver(spark):
+    """Made-up documents; the second case has targets that no rates meet."""
+    rng = np.random.default_rng(12)
+    tokens = rng.integers(0, 50, 40)
+    member = rng.dirichlet([0.4, 0.4, 0.4], 40)
+    member[:, 2] = np.maximum(member[:, 2], 0.3)
+    member /= member.sum(axis=1, keepdims=True)
+    members = spark.createDataFrame([(int(n), m.tolist()) for n, m in zip(tokens, member)],
+                                    "n_tokens long, membership array<double>").coalesce(1).cache()
+    for shares in ([0.2, 0.3, 0.5], [0.6, 0.4, 0.001]):
+        found = np.array([tuple(r) for r in members.select(
+            "n_tokens", fit_rates(members, [s * tokens.sum() for s in shares]).alias("rate"), *[
+                F.col("membership")[i] for i in range(3)]).collect()])
+        totals = (found[:, 0] * found[:, 1]) @ found[:, 2:] / tokens.sum()
+        rate, part = np.ones(40), member * tokens[:, None] / tokens.sum()
+        for _ in range(200_000):
+            rate = np.maximum(0, rate - 5 * part @ (rate @ part - shares))
+        assert found[:, 1].min() >= 0
+        assert abs(np.linalg.norm(totals - shares) - np.linalg.norm(rate @ part - shares)) < 2e-3

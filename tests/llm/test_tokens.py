@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from tokenizers import Tokenizer
 
 from emoscope.llm.packing import SumOfSquares, pack_documents
 from emoscope.llm.token_counts import token_counts
-from emoscope.llm.tokens import tokenizer_path
+from emoscope.llm.tokens import WordTokenizer, read_definition, tokenizer_path
 from emoscope.llm.wavelet import WaveletMatrix, find_token, read_corpus, write_corpus
 
 
@@ -18,6 +19,17 @@ def encoded(documents):
     return {r.doc_id: tokenizer.encode(r.text or "", add_special_tokens=False).ids + [1] for r in documents.collect()}
 
 
+def test_word_tokenizer_equals_the_library():
+    """Made-up texts of letters, marks and odd characters; the small memory is halved many times."""
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(1)
+    parts = [*"aZé×÷ßÀÿ.,;:!?'&% \n\t12", "\u0301", "\u0338", "Σ", "İ", "<|", "|>", "日", "…", "\x85", "\u037e", "'s", "'ll"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 40))) for _ in range(4000)]
+    own, library = WordTokenizer(read_definition(path), 500), Tokenizer.from_file(path)
+    for i in range(0, len(texts), 200):
+        for found, wanted in zip(own.encode(texts[i:i + 200]), library.encode_batch(texts[i:i + 200], add_special_tokens=False)):
+            assert np.frombuffer(found, "<u4").tolist() == wanted.ids
+
+
 def test_wavelet_matrix_answers_like_the_list():
     values = np.random.default_rng(1).integers(0, 37, 3000).astype(np.uint32)
     matrix = WaveletMatrix.build(values)
