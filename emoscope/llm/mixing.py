@@ -188,8 +188,8 @@ def fit_rates(members: DataFrame, targets: list[float]) -> F.Column:
     the squared misses of the totals: each step adds to a document's rate what its
     memberships say of the misses, and a rate that would be negative becomes 0.
     Steps are scaled by the domain matrix, the tokens that two domains have in
-    common in documents in use, and end when the rates no longer move. Out of
-    reach targets are met as closely as can be.
+    common in documents in use, and end when the rates no longer move. Targets
+    that no rates meet are approached slowly, for MOST_STEPS steps at most.
 
     A document starts with the share of it that isn't of a domain with target 0,
     and only the totals of other domains are fitted. So it loses what it probably

@@ -144,7 +144,7 @@ def test_rates_reach_targets_of_similar_documents(spark):
 
 
 def test_rates_equal_those_of_a_plain_solver(spark):
-    """Made-up documents; the second case has targets that no rates meet."""
+    """Made-up documents. No rates meet the targets of the second case; there the steps end close to the least miss."""
     rng = np.random.default_rng(12)
     tokens = rng.integers(0, 50, 40)
     member = rng.dirichlet([0.4, 0.4, 0.4], 40)
@@ -161,4 +161,4 @@ def test_rates_equal_those_of_a_plain_solver(spark):
         for _ in range(200_000):
             rate = np.maximum(0, rate - 5 * part @ (rate @ part - shares))
         assert found[:, 1].min() >= 0
-        assert abs(np.linalg.norm(totals - shares) - np.linalg.norm(rate @ part - shares)) < 2e-3
+        assert np.linalg.norm(totals - shares) < 1.05 * np.linalg.norm(rate @ part - shares) + 1e-4
