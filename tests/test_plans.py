@@ -6,10 +6,18 @@ import io
 
 import pytest
 
+from emoscope.operators import profiles
 from emoscope.plans import queries as q
+from emoscope.plans.study import Study
 
-RELATIONAL = ["ingest_frames", "compare_sources", "subject_scope_stats", "emotion_range",
-              "source_agreement", "stimulus_overview"]
+
+def scope_stats(spark, folder):
+    """What the scope statistics job computes before it writes its files."""
+    s = Study(spark, folder)
+    return profiles.subject_scope_stats(s.tagged, s.ids)
+
+
+RELATIONAL = [q.ingest_frames, q.compare_sources, scope_stats, q.emotion_range, q.source_agreement, q.stimulus_overview]
 
 
 def _plan(df) -> str:
@@ -17,9 +25,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", RELATIONAL)
-def test_no_python_and_pruned_scan(spark, data_dir, name):
-    df = getattr(q, name)(spark, f"{data_dir}/sf0.001")
+@pytest.mark.parametrize("job", RELATIONAL)
+def test_no_python_and_pruned_scan(spark, data_dir, job):
+    df = job(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
     buffer = io.StringIO()
