@@ -210,24 +210,20 @@ def frame_quality(current: DataFrame, face_frames: DataFrame, rejections: DataFr
     from emoscope.operators.align import window_of
 
     rows = face_frames.join(current.select("upload_id"), "upload_id", "left_semi")
-    per_key = rows.groupBy("upload_id", "sheet_row").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("athlete", ignorenulls=False).alias("athlete"),
-        F.first("video_time", ignorenulls=False).alias("video_time"),
-        *[F.first(m, ignorenulls=False).alias(m) for m in MEASURES],
-    )
     failed = contains_fit_failed()
     data = F.col("sheet_row") >= 3
     remaining = data & ~failed
     blanks = sum(F.col(m).isNull().cast("long") for m in MEASURES)
-    marked = per_key.select(
-        "upload_id", "sheet_row", "copies",
-        (data & failed).alias("is_failed"),
-        remaining.alias("is_remaining"),
-        F.when(remaining, blanks).otherwise(F.lit(0)).alias("blank_cells"),
-        (remaining & F.col("athlete").isNull()).alias("is_unnamed"),
-        F.when(remaining, video_time_us("video_time")).alias("t_us"),
-    )
+    # Copies of a row are equal, so any of them gives its flags; only numbers are shuffled.
+    flags = {
+        "is_failed": data & failed,
+        "is_remaining": remaining,
+        "blank_cells": F.when(remaining, blanks).otherwise(F.lit(0)),
+        "is_unnamed": remaining & F.col("athlete").isNull(),
+        "t_us": F.when(remaining, video_time_us("video_time")),
+    }
+    marked = rows.select("upload_id", "sheet_row", *[c.alias(n) for n, c in flags.items()]).groupBy(
+        "upload_id", "sheet_row").agg(F.count(F.lit(1)).alias("copies"), *[F.max(n).alias(n) for n in flags])
     tagged = window_of(marked, windows)
     per_upload = tagged.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("sheet_rows"),

@@ -1,5 +1,5 @@
 """Named queries of the study. Each takes ``(spark, folder)`` where ``folder``
-holds the raw tables, and returns a lazy ``DataFrame``."""
+holds the raw tables, or those of a finished refresh, and returns a lazy ``DataFrame``."""
 
 from __future__ import annotations
 
@@ -274,6 +274,8 @@ def frame_quality(spark: SparkSession, folder: str) -> DataFrame:
     blanks, unnamed, refusal, in-window frames).
     """
     s = Study(spark, folder)
+    if s.raw.face_frames is None:
+        raise ValueError("frame quality is about the uploaded rows; name the folder of the raw tables")
     return ingest.frame_quality(s.current, s.raw.face_frames, s.rejections,
                                 s.raw.stimulus_windows)
 

@@ -6,6 +6,10 @@ of recomputing its input. That cuts the lineage at every stage (a lost
 executor re-reads files, it does not re-run ingest). A run writes to a new
 folder; only with ``mode="overwrite"`` does it replace the tables of an earlier
 or stopped run.
+
+The folder can then stand for the raw tables in every named query: ``Study``
+finds the written tables there and ingests nothing again. The small raw tables
+that some queries read beside them are copied along.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from emoscope.operators import align, compare, ingest
 from emoscope.session import checkpoint_dir
 from emoscope.sources.tables import RawTables, read_study_tables
 
+# Raw tables that are kept beside the derived ones; frames and survey rows are not.
+KEPT = ["uploads", "image_norms", "stimulus_windows"]
 # Written tables in dependency order.
 STAGES = ["current_uploads", "upload_rejections", "frames", "survey", "norms", "tagged",
           "subject_ids", "cells", "paired", "compared"]
@@ -32,6 +38,8 @@ def _write(df: DataFrame, path: str, mode: str) -> DataFrame:
 
 def refresh_tables(raw: RawTables, out: str, mode: str = "error") -> dict[str, DataFrame]:
     """Rebuild every derived table under ``out``; returns them read back."""
+    for name in KEPT:
+        _write(getattr(raw, name), f"{out}/{name}", mode)
     t: dict[str, DataFrame] = {}
     t["current_uploads"] = _write(ingest.current_uploads(raw.uploads), f"{out}/current_uploads", mode)
     t["upload_rejections"] = _write(
@@ -50,6 +58,14 @@ def refresh_tables(raw: RawTables, out: str, mode: str = "error") -> dict[str, D
     return t
 
 
+def refreshed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame] | None:
+    """The derived tables in ``folder``, or None if no refresh has been completed there."""
+    last = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{STAGES[-1]}/_SUCCESS")
+    if not last.getFileSystem(spark._jsc.hadoopConfiguration()).exists(last):
+        return None
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in STAGES}
+
+
 def default_output(spark: SparkSession, folder: str) -> str:
     """A new folder for the refreshed tables of ``folder`` inside the shared checkpoint folder."""
     tag = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]

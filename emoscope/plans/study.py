@@ -11,6 +11,10 @@ Each attribute is a ``DataFrame`` built on first use. Only the quarantine
 list of refused uploads is materialised eagerly (it is small and everything
 depends on it); the rest runs when an action asks for it, and Spark reuses
 identical exchanges inside one query.
+
+A folder that a refresh has written (:mod:`emoscope.plans.refresh`) serves as
+well. Its tables take the place of the attributes, so no job ingests the frames
+again.
 """
 
 from __future__ import annotations
@@ -20,9 +24,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emoscope.operators import align, compare, ingest
+from emoscope.plans.refresh import KEPT, refreshed_tables
 from emoscope.session import materialize
 from emoscope.sources.tables import RawTables, read_study_tables
 
+#: Attributes that go by another name than their written table.
+ATTRIBUTES = {"current_uploads": "current", "upload_rejections": "rejections", "subject_ids": "ids"}
+
 
 class Study:
     """Derived tables of one study input."""
@@ -30,6 +38,12 @@ class Study:
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  raw: RawTables | None = None):
         self.spark = spark
+        written = refreshed_tables(spark, folder) if raw is None else None
+        if written:
+            for name, table in written.items():
+                setattr(self, ATTRIBUTES.get(name, name), table)
+            kept = {name: spark.read.parquet(f"{folder}/{name}") for name in KEPT}
+            raw = RawTables(**kept, face_frames=None, self_reports=None)
         self.raw = raw if raw is not None else read_study_tables(spark, folder)
 
     @cached_property

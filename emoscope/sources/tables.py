@@ -31,11 +31,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The five raw inputs of the study."""
+    """The five raw inputs of the study; the two large ones are None if only their clean rows were kept."""
 
     uploads: DataFrame
-    face_frames: DataFrame
-    self_reports: DataFrame
+    face_frames: DataFrame | None
+    self_reports: DataFrame | None
     image_norms: DataFrame
     stimulus_windows: DataFrame
 

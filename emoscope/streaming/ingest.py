@@ -20,7 +20,6 @@ or counted twice, and readers always find a complete table.
 from __future__ import annotations
 
 import os
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -93,7 +92,8 @@ class StudyStream:
         first_id, last_id = new.agg(F.min("upload_id"), F.max("upload_id")).first()
         if first_id is None:
             return
-        version = time.time_ns()
+        # An upload's row is the first thing written, so even a stopped batch shows its version there.
+        version = (self._history("uploads").agg(F.max("version")).first()[0] or 0) + 1
         for name, df in self.contributions(new, first_id, last_id).items():
             self._append(df, name, version)
         self._append(new.select("upload_id"), "upload_log", version)

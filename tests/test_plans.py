@@ -42,6 +42,13 @@ def test_no_python_and_pruned_scan(spark, data_dir, job):
 
 
 def test_frames_never_in_one_partition_window(spark, data_dir):
-    plan = _plan(q.subject_ids(spark, f"{data_dir}/sf0.001"))
-    # The only global window runs over the per-partition count table.
-    assert "SinglePartition" not in plan or "_part" in plan
+    ids = q.subject_ids(spark, f"{data_dir}/sf0.001")
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        ids.explain("formatted")
+    windows = [block for block in buffer.getvalue().split("\n\n") if ") Window" in block]
+    assert windows
+    # Names are ranked within their range of the alphabet; only the sizes of the ranges meet in one task.
+    for block in windows:
+        arguments = block[block.index("Arguments"):]
+        assert "row_number()" not in arguments or "], [_part#" in arguments
