@@ -7,37 +7,41 @@ share of the class's training count. The most common words are classes of their
 own, other listed words share classes with words that follow the same common
 words, and all unlisted words form one class.
 
-* Which words are listed, and their classes, comes from a bounded sample.
-* Training covers every training text: each task runs gradient updates over its
-  share, and the weights are averaged, feature by feature, by how often each
-  task met the feature. The same pass counts the listed words.
-* Scoring covers every text. Listed words are scored inside the task. Unlisted
-  words are counted by one shuffle on the word; none of them is frequent, so no
-  key is hot, whatever words are common in the corpus.
+* All words of the training texts are counted. The most common ones are listed, and
+  what they follow, counted over all training texts as well, decides their class.
+* Each training task runs gradient updates over its share of the texts, and the
+  weights are averaged, feature by feature, by how often each task met the feature.
+  The number of features grows with the square root of the training tokens, about as
+  the number of different words does.
+* Listed words are scored inside the task that reads a text. The others are looked
+  up in the table of all words by a join, which Spark splits where a word is frequent.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emoscope.llm.batches import id_and_text, rows_and_texts, words
 from emoscope.session import materialize
 
-#: Documents behind the word list, and the most words it can have.
-SAMPLE_DOCS, LISTED_WORDS = 2000, 1 << 16
+#: The most words a task can score by itself, and the bytes of the longest of them.
+LISTED_WORDS, LISTED_BYTES = 1 << 16, 64
+#: Pieces of text whose words a task counts before it hands the counts on.
+PIECES_COUNTED = 32
 CLASSES, OWN_CLASS = 64, 30
 END, UNLISTED = 0, 1
-FEATURES = 1 << 12
+#: The fewest slots for context features, as a power of two.
+FEATURE_BITS = 12
 #: Unlisted words in a context are told apart by their ending only.
 ENDINGS = 256
 #: Tokens per gradient update, its step, and the count that damps rare features.
@@ -47,27 +51,19 @@ UPDATE_TOKENS, STEP, DAMPING = 8192, 0.6, 4.0
 class WordList(dict):
     """Listed word -> number from 1; the end of a text is 0. Unlisted words get numbers by their ending."""
 
-    def __init__(self, texts: list[str]):
-        counts: Counter = Counter()
-        parsed = [words(t) for t in texts]
-        for w in parsed:
-            counts.update(w)
-        listed = [w for w, n in counts.most_common(LISTED_WORDS - 1) if n > 1]
+    def __init__(self, listed: list[bytes]):
         super().__init__(zip(listed, range(1, len(listed) + 1)))
         self.size = len(listed) + 1
         self.classes = np.zeros(self.size + ENDINGS, np.int64)
         self.classes[self.size:] = UNLISTED
-        common = {w: UNLISTED + 1 + i for i, w in enumerate(listed[:OWN_CLASS])}
+
+    def classify(self, follows: np.ndarray) -> None:
+        """Give every word its class; ``follows`` holds how strongly it follows each of the most common words."""
         shared = UNLISTED + 1 + OWN_CLASS
-        room = CLASSES - shared
-        follows: dict[bytes, Counter] = defaultdict(Counter)
-        for w in parsed:
-            for before, after in zip(w, w[1:]):
-                if before in common and after in self:
-                    follows[after][common[before]] += 1 / counts[before]
-        for w, i in self.items():
-            near = max(follows[w].items(), key=lambda x: (x[1], -x[0]))[0] if follows[w] else zlib.crc32(w[-2:])
-            self.classes[i] = common.get(w, shared + near % room)
+        nearest, known = follows.argmax(axis=1), follows.any(axis=1)
+        for word, i in self.items():
+            near = int(nearest[i]) if known[i] else zlib.crc32(word[-2:])
+            self.classes[i] = UNLISTED + i if i <= OWN_CLASS else shared + near % (CLASSES - shared)
 
     def __missing__(self, word: bytes) -> int:
         return self.size + zlib.crc32(word[-2:]) % ENDINGS
@@ -93,8 +89,8 @@ def _restore_word_list(known: dict, size: int, classes: np.ndarray) -> WordList:
     return restored
 
 
-def context_features(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Three hashed features for each token: the word before, the second before, and both."""
+def context_features(numbers: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Three features for each token, hashed to ``bits`` bits: the word before, the second before, and both."""
     first = np.r_[-1, numbers[:-1]]
     second = np.r_[-1, -1, numbers[:-2]][:len(numbers)]
     first[starts] = second[starts] = -1
@@ -103,15 +99,15 @@ def context_features(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
     later = later[(later < len(numbers)) & ~np.isin(later, starts, assume_unique=True)] if len(inner) else later[later < len(numbers)]
     second[later] = -1
     mixed = np.stack([first * 3 + 1, second * 3 + 2, (first << 20 ^ second) * 3]).astype(np.uint64)
-    return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)).astype(np.int64)
+    return (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 class ClassModel:
     """The softmax over word classes."""
 
-    def __init__(self, bias: np.ndarray, weights: np.ndarray | None = None):
-        self.bias = bias.astype(np.float32)
-        self.weights = np.zeros((FEATURES, CLASSES), np.float32) if weights is None else weights.astype(np.float32)
+    def __init__(self, bias: np.ndarray, bits: int):
+        self.bias, self.bits = bias.astype(np.float32), bits
+        self.weights = np.zeros((1 << bits, CLASSES), np.float32)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         z = self.weights.take(features[0], axis=0)
@@ -127,57 +123,103 @@ class ClassModel:
         """One gradient step; each feature moves by the mean error of its tokens."""
         error = self.probabilities(features)
         error[np.arange(len(classes)), classes] -= 1
-        flat = features.ravel()
-        met = np.bincount(flat, minlength=FEATURES)
-        total = np.stack([np.bincount(flat, np.tile(e, len(features)), FEATURES) for e in np.ascontiguousarray(error.T)])
-        self.weights -= (total * (STEP / (met + DAMPING))).T.astype(np.float32)
+        used, slot = np.unique(features, return_inverse=True)
+        slot = slot.ravel()
+        met = np.bincount(slot)
+        total = np.stack([np.bincount(slot, np.tile(e, len(features))) for e in np.ascontiguousarray(error.T)])
+        self.weights[used] -= (total * (STEP / (met + DAMPING))).T.astype(np.float32)
+
 
+def _word_counts(training: DataFrame) -> DataFrame:
+    """(word, count) of all words in the training texts."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter = Counter()
 
-def _fit(training: DataFrame, listed: WordList, bias: np.ndarray) -> tuple[ClassModel, np.ndarray]:
-    """The averaged model and the training counts of the listed words.
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
 
-    Tasks return rows of CLASSES numbers: weights times occurrences by feature,
-    then word counts, so that one sum over all tasks yields both.
-    """
-    shared = training.sparkSession.sparkContext.broadcast((listed, bias))
-    columns = [f"x{i}" for i in range(CLASSES)]
+        for piece, (_, texts) in enumerate(rows_and_texts(batches), 1):
+            for text in texts:
+                found.update(words(text))
+            if piece % PIECES_COUNTED == 0:
+                yield counted()
+                found.clear()
+        yield counted()
+
+    return training.mapInArrow(each, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
+
+
+def _summed(rows: Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]], training: DataFrame,
+            shape: tuple[int, int]) -> np.ndarray:
+    """The sum of all tasks' tables of the given shape; a task gives the numbers of its rows and the rows."""
+    columns = [f"x{i}" for i in range(shape[1])]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, values = rows(batches)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(slots.astype(np.int64)), *(pa.array(np.ascontiguousarray(v, np.float32)) for v in values.T)],
+            ["slot", *columns])
+
+    found = training.mapInArrow(each, "slot long, " + ", ".join(f"{c} float" for c in columns))
+    sums = found.groupBy("slot").agg(*[F.sum(c) for c in columns]).toPandas().to_numpy(np.float64)
+    table = np.zeros(shape)
+    table[sums[:, 0].astype(np.int64)] = sums[:, 1:]
+    return table
+
+
+def _followed(training: DataFrame, listed: WordList) -> np.ndarray:
+    """How often each listed word follows each of the OWN_CLASS most common ones."""
+    shared = training.sparkSession.sparkContext.broadcast(listed)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        listed = shared.value
+        total = np.zeros(listed.size * OWN_CLASS, np.int64)
+        for _, texts in rows_and_texts(batches):
+            _, numbers, _ = listed.tokens(texts)
+            before, after = numbers[:-1], numbers[1:]
+            # The end of a text is no common word, so no pair reaches over it.
+            pair = (before > END) & (before <= OWN_CLASS) & (after > END) & (after < listed.size)
+            total += np.bincount(after[pair] * OWN_CLASS + before[pair] - 1, minlength=len(total))
+        table = total.reshape(-1, OWN_CLASS)
+        some = np.flatnonzero(table.any(axis=1))
+        return some, table[some]
+
+    return _summed(rows, training, (listed.size, OWN_CLASS))
+
+
+def _fit(training: DataFrame, listed: WordList, bias: np.ndarray, bits: int) -> ClassModel:
+    """The average of the models that the tasks train, each feature weighted by its occurrences."""
+    shared = training.sparkSession.sparkContext.broadcast((listed, bias))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
         listed, bias = shared.value
-        model, met = ClassModel(bias), np.zeros(FEATURES)
-        counts = np.zeros(-(-listed.size // CLASSES) * CLASSES)
+        model, met = ClassModel(bias, bits), np.zeros(1 << bits)
         for _, texts in rows_and_texts(batches):
             _, numbers, starts = listed.tokens(texts)
-            features, classes = context_features(numbers, starts), listed.classes[numbers]
-            met += np.bincount(features.ravel(), minlength=FEATURES)
-            counts += np.bincount(numbers[numbers < listed.size], minlength=len(counts))
+            features, classes = context_features(numbers, starts, bits), listed.classes[numbers]
+            met += np.bincount(features.ravel(), minlength=len(met))
             for i in range(0, len(numbers), UPDATE_TOKENS):
                 model.update(features[:, i:i + UPDATE_TOKENS], classes[i:i + UPDATE_TOKENS])
         used = np.flatnonzero(met)
-        rows = counts.reshape(-1, CLASSES)
-        some = np.flatnonzero(rows.any(axis=1))
-        values = np.vstack([model.weights[used] * met[used, None], rows[some]])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[used, some + FEATURES]), pa.array(np.r_[met[used], np.ones(len(some))]),
-             *(pa.array(np.ascontiguousarray(v)) for v in values.T)], ["slot", "met", *columns])
+        return used, np.c_[met[used], model.weights[used] * met[used, None]]
+
+    sums = _summed(rows, training, (1 << bits, CLASSES + 1))
+    model = ClassModel(bias, bits)
+    model.weights = (sums[:, 1:] / np.maximum(sums[:, :1], 1)).astype(np.float32)
+    return model
+
 
-    rows = training.mapInArrow(each, "slot long, met double, " + ", ".join(f"{c} double" for c in columns))
-    sums = rows.groupBy("slot").agg(F.sum("met"), *[F.sum(c) for c in columns]).toPandas().to_numpy(np.float64)
-    weights = np.zeros((FEATURES, CLASSES))
-    counts = np.zeros((-(-listed.size // CLASSES), CLASSES))
-    slot = sums[:, 0].astype(np.int64)
-    weights[slot[slot < FEATURES]] = sums[slot < FEATURES, 2:] / sums[slot < FEATURES, 1:2]
-    counts[slot[slot >= FEATURES] - FEATURES] = sums[slot >= FEATURES, 2:]
-    return ClassModel(bias, weights), counts.ravel()[:listed.size]
+SUMS = ["n_tokens", "known", "rare", "base", "score"]
 
 
 def _score_rows(docs: DataFrame, listed: WordList, model: ClassModel, counts: np.ndarray) -> DataFrame:
     """A summary row for each text and a row for each of its distinct unlisted words.
 
     The word of a summary row starts with a space, which no word does, and is
-    unique. ``summary`` holds the token count, known listed tokens, unlisted
-    tokens, the base sum over listed tokens, and the model's score without the
-    unlisted words' shares of their class.
+    unique. It holds the token count, known listed tokens, unlisted tokens, the
+    base sum over listed tokens, and the model's score without the unlisted
+    words' shares of their class; these are 0 in the other rows.
     """
     of_class = np.bincount(listed.classes[:listed.size], counts + 1, CLASSES)
     share = np.zeros(listed.size + ENDINGS)
@@ -191,7 +233,7 @@ def _score_rows(docs: DataFrame, listed: WordList, model: ClassModel, counts: np
         row = TaskContext.get().partitionId() << 36
         for batch, texts in rows_and_texts(batches):
             parsed, numbers, starts = listed.tokens(texts)
-            features, classes = context_features(numbers, starts), listed.classes[numbers]
+            features, classes = context_features(numbers, starts, model.bits), listed.classes[numbers]
             score = share[numbers]
             for i in range(0, len(numbers), UPDATE_TOKENS):
                 p = model.probabilities(features[:, i:i + UPDATE_TOKENS])
@@ -203,6 +245,7 @@ def _score_rows(docs: DataFrame, listed: WordList, model: ClassModel, counts: np
                      for start, ws in zip(starts.tolist(), parsed)]
             rows = np.arange(row, row + len(texts))
             per_doc = [len(f) for f in found]
+            others = np.zeros(sum(per_doc))
             trained = batch.column(batch.schema.get_field_index("trained")).to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([
                 pa.array([b" %d" % r for r in rows.tolist()] + [w for f in found for w in f], pa.binary()),
@@ -210,12 +253,12 @@ def _score_rows(docs: DataFrame, listed: WordList, model: ClassModel, counts: np
                 pa.array(np.r_[np.zeros(len(rows), np.int64), [n for f in found for n in f.values()]].astype(np.int64)),
                 pa.array(np.r_[trained, np.repeat(trained, per_doc)].astype(bool)),
                 pa.array(batch.column(0).to_pylist() + [None] * sum(per_doc), pa.int64()),
-                pa.array([*np.stack(sums, axis=1)] + [None] * sum(per_doc), pa.list_(pa.float64())),
-            ], ["word", "row", "n", "trained", "doc_id", "summary"])
+                *(pa.array(np.r_[x, others]) for x in sums),
+            ], ["word", "row", "n", "trained", "doc_id", *SUMS])
             row += len(texts)
 
-    return docs.mapInArrow(
-        each, "word binary, row long, n long, trained boolean, doc_id long, summary array<double>")
+    return docs.mapInArrow(each, "word binary, row long, n long, trained boolean, doc_id long, "
+                           + ", ".join(f"{c} double" for c in SUMS))
 
 
 def score_documents(docs: DataFrame, trained: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -229,35 +272,34 @@ def score_documents(docs: DataFrame, trained: F.Column, id_col: str = "doc_id",
     """
     rows = id_and_text(docs, id_col, text_col).withColumn("trained", F.coalesce(trained, F.lit(False)))
     training = rows.where("trained")
-    n = training.count()
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.lit(float(1 << 63))
-    sample = [r.text for r in training.where(draw * n < SAMPLE_DOCS).select("text").toLocalIterator()]
-    listed = WordList(sample)
-    _, numbers, _ = listed.tokens(sample) if sample else (None, np.zeros(0, np.int64), None)
-    seen = np.bincount(listed.classes[numbers], minlength=CLASSES) + 0.5
-    model, counts = _fit(training, listed, np.log(seen / seen.sum()))
-
-    scored = _score_rows(rows, listed, model, counts)
-    word = Window.partitionBy("word")
-    count = F.sum(F.when(F.col("trained"), F.col("n")).otherwise(0)).over(word)
-    texts = materialize(
-        scored.withColumn("count", count)
-        .withColumn("once", (F.row_number().over(word.orderBy("row")) == 1) & (F.col("count") > 0))
-        .groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"), F.max("trained").alias("trained"), F.max("summary").alias("summary"),
-            F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare_log"),
-            F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("once").cast("long")).alias("rare_words"),
-        ))
-    totals = texts.agg(F.sum("rare_words"), F.sum(F.when(F.col("trained"), F.col("summary")[2]))).first()
-    rare_words, rare_tokens = int(totals[0] or 0), int(totals[1] or 0)
-    train_tokens = int(counts.sum()) + rare_tokens
-    distinct = int((counts > 0).sum()) + rare_words
-    part = [F.col("summary")[i] for i in range(5)]
-    return texts.select(
-        "doc_id", "trained", part[0].cast("long").alias("n_tokens"),
-        (part[1].cast("long") + F.col("rare_known")).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (part[3] + F.col("rare_log") - part[0] * math.log10(train_tokens + distinct + 1)).alias("base_score"),
-        (part[4] + F.col("rare_log") - part[2] * math.log10(rare_tokens + rare_words + 1)).alias("score"),
+    texts = training.count()
+    vocabulary = materialize(_word_counts(training))
+    distinct, tokens = vocabulary.agg(F.count("word"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    common = vocabulary.where((F.col("count") > 1) & (F.octet_length("word") <= LISTED_BYTES)).orderBy(
+        F.desc("count"), "word").limit(LISTED_WORDS - 1).collect()
+    listed = WordList([bytes(r.word) for r in common])
+    counts = np.array([texts, *(r["count"] for r in common)], np.float64)
+    rare_words, rare_tokens = distinct - len(common), tokens + texts - int(counts.sum())
+
+    own = np.ones(OWN_CLASS)
+    own[:len(common)] = counts[1:OWN_CLASS + 1]
+    listed.classify(_followed(training, listed) / own)
+    seen = np.bincount(listed.classes[:listed.size], counts, CLASSES) + 0.5
+    seen[UNLISTED] += rare_tokens
+    bits = max(FEATURE_BITS, math.ceil(math.log2(tokens + 1) / 2))
+    model = _fit(training, listed, np.log(seen / seen.sum()), bits)
+
+    # A merge join at every size: its hot words can be split, and the vocabulary needn't fit in memory.
+    count = F.coalesce("count", F.lit(0))
+    scored = _score_rows(rows, listed, model, counts).join(vocabulary.hint("merge"), "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("trained").alias("trained"), *[F.sum(c).alias(c) for c in SUMS],
+        F.sum(F.col("n") * F.log10(count + 1)).alias("rare_log"),
+        F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("rare_known"))
+    whole = tokens + texts + distinct + (texts > 0) + 1
+    return scored.select(
+        "doc_id", "trained", F.col("n_tokens").cast("long").alias("n_tokens"),
+        (F.col("known").cast("long") + F.col("rare_known")).alias("n_known"),
+        F.lit(tokens + texts).cast("long").alias("train_tokens"),
+        (F.col("base") + F.col("rare_log") - F.col("n_tokens") * math.log10(whole)).alias("base_score"),
+        (F.col("score") + F.col("rare_log") - F.col("rare") * math.log10(rare_tokens + rare_words + 1)).alias("score"),
     )
