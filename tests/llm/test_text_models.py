@@ -68,6 +68,16 @@ def test_language_model_beats_word_frequencies(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_learns_what_follows_what(spark):
+    """Made-up texts: each of four words is as frequent as the others, but has its own successor."""
+    rows = [(i, " ".join(["left right", "up down"][(i + k) % 2] for k in range(50))) for i in range(40)]
+    rows += [(100, "left right"), (101, "left down"), (102, "up down"), (103, "up right")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") < 100).collect()}
+    assert math.isclose(got[100].base_score, got[101].base_score)
+    assert got[100].score > got[101].score + 0.5 and got[102].score > got[103].score + 0.5
+
+
 def test_language_model_without_training_text(spark, documents, no_documents):
     rows = score_documents(documents, F.lit(False)).collect()
     assert len(rows) == documents.count() and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
