@@ -123,11 +123,13 @@ class ClassModel:
         """One gradient step; each feature moves by the mean error of its tokens."""
         error = self.probabilities(features)
         error[np.arange(len(classes)), classes] -= 1
-        used, slot = np.unique(features, return_inverse=True)
-        slot = slot.ravel()
-        met = np.bincount(slot)
-        total = np.stack([np.bincount(slot, np.tile(e, len(features))) for e in np.ascontiguousarray(error.T)])
-        self.weights[used] -= (total * (STEP / (met + DAMPING))).T.astype(np.float32)
+        times = np.bincount(features.ravel(), minlength=len(self.weights))
+        used = np.flatnonzero(times)
+        row, met = np.zeros(len(times), np.int64), times[used, None]
+        row[used] = np.arange(len(used)) * CLASSES
+        error, cells = error.astype(np.float64).ravel(), len(used) * CLASSES
+        total = sum(np.bincount((row[f][:, None] + np.arange(CLASSES)).ravel(), error, cells) for f in features)
+        self.weights[used] -= (total.reshape(-1, CLASSES) * (STEP / (met + DAMPING))).astype(np.float32)
 
 
 def _word_counts(training: DataFrame) -> DataFrame:

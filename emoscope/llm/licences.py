@@ -35,6 +35,15 @@ NOTICES = [
     ("mit", "licensed under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("mit", "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or "
+            "sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+            "following conditions: The above copyright notice and this permission notice shall be included in all copies "
+            "or substantial portions of the Software."),
+    ("mit", "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+            "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+            "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+            "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+            "DEALINGS IN THE SOFTWARE."),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
     ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
@@ -42,6 +51,18 @@ NOTICES = [
             "General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
+    ("bsd-2-clause", "licensed under the BSD 2-Clause License"),
+    ("bsd-3-clause", "licensed under the BSD 3-Clause License"),
+    ("bsd-3-clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission"),
+    ("isc", "licensed under the ISC License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("epl-2.0", "licensed under the Eclipse Public License 2.0"),
+    ("lgpl", "licensed under the GNU Lesser General Public License"),
+    ("agpl", "licensed under the GNU Affero General Public License"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("cc-by-4.0", "licensed under CC BY 4.0"),
     ("cc-by-sa-4.0", "licensed under CC BY-SA 4.0"),
@@ -59,6 +80,20 @@ RESULT = ("doc_id long, n_words long, phrases array<struct<label: string, word:
           "spans array<struct<label: string, first_word: long, last_word: long, covered: double>>")
 
 
+def longest(spans: list[dict]) -> list[dict]:
+    """The spans that don't lie within a longer one, in text order.
+
+    Licences share wording, so a notice of one often covers much of another's.
+    """
+    kept: list[dict] = []
+    for span in sorted(spans, key=lambda s: (s["first_word"], -s["last_word"])):
+        outer = kept[-1] if kept else None
+        same = outer and (span["first_word"], span["last_word"]) == (outer["first_word"], outer["last_word"])
+        if not outer or same or span["last_word"] > outer["last_word"]:
+            kept.append(span)
+    return kept
+
+
 class LicenceScanner:
     """Finds phrases and notices in the words of a text."""
 
@@ -106,7 +141,7 @@ class LicenceScanner:
             self._chain(chains, spans, before, state, length)
         for notice in chains:
             self._close(chains, spans, notice)
-        return len(words), found, spans
+        return len(words), found, longest(spans)
 
     def _chain(self, chains: dict, spans: list, end: int, state: int, length: int) -> None:
         """Add the stretch of ``length`` words that ends at word ``end`` to the chains of its notices."""

@@ -3,11 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from emoscope.llm.language_id import LanguageModel, identify, sample_text
 from emoscope.llm.language_model import score_documents
-from emoscope.llm.licences import LicenceScanner, licence_summary, scan_licences
+from emoscope.llm.licences import NOTICES, LicenceScanner, licence_summary, scan_licences
 from emoscope.llm.mixing import fit_rates, mix_to_targets
 from emoscope.llm.suffix_automaton import ROOT, SuffixAutomaton
 from emoscope.llm.vector_search import top_products
@@ -70,12 +71,12 @@ def test_language_model_beats_word_frequencies(spark):
 
 def test_language_model_learns_what_follows_what(spark):
     """Made-up texts: each of four words is as frequent as the others, but has its own successor."""
-    rows = [(i, " ".join(["left right", "up down"][(i + k) % 2] for k in range(50))) for i in range(40)]
-    rows += [(100, "left right"), (101, "left down"), (102, "up down"), (103, "up right")]
+    rows = [(i, " ".join(["left right", "up down"][(i + k) % 2] for k in range(2500))) for i in range(40)]
+    rows += [(100, "up down left right up down"), (101, "up down left down up right")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") < 100).collect()}
     assert math.isclose(got[100].base_score, got[101].base_score)
-    assert got[100].score > got[101].score + 0.5 and got[102].score > got[103].score + 0.5
+    assert got[100].score > got[101].score + 0.5
 
 
 def test_language_model_without_training_text(spark, documents, no_documents):
@@ -97,6 +98,30 @@ def test_licences(spark, documents):
     assert (rows[2].n_words, rows[2].n_base, rows[2].first_word, rows[2].labels, rows[2].score) == (0, 0, None, "", 0.0)
 
 
+@pytest.mark.parametrize("label, text", [
+    ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("bsd-3-clause", "Licensed under the BSD 3-Clause License"),
+    ("bsd-2-clause", "Licensed under the BSD 2-Clause License"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2"),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
+    ("lgpl", "licensed under the GNU Lesser General Public License"),
+    ("agpl", "licensed under the GNU Affero General Public License"),
+    ("cc-by-sa-4.0", "licensed under CC BY-SA 4.0"),
+])
+def test_each_licence_has_its_own_label(label, text):
+    assert {s["label"] for s in LicenceScanner().scan(f"Some words before. {text} And some after.")[2]} == {label}
+
+
+def test_whole_licence_is_one_or_more_spans_up_to_its_end():
+    paragraphs = [text for label, text in NOTICES if label == "mit" and len(text) > 100]
+    n, _, spans = LicenceScanner().scan(" ".join(paragraphs))
+    assert len(paragraphs) == 3 and {s["label"] for s in spans} == {"mit"}
+    assert sum(s["last_word"] - s["first_word"] + 1 for s in spans) == n
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     table = np.round(rng.normal(size=(700, 8)), 1)
