@@ -125,11 +125,12 @@ class ClassModel:
         error[np.arange(len(classes)), classes] -= 1
         times = np.bincount(features.ravel(), minlength=len(self.weights))
         used = np.flatnonzero(times)
-        row, met = np.zeros(len(times), np.int64), times[used, None]
-        row[used] = np.arange(len(used)) * CLASSES
-        error, cells = error.astype(np.float64).ravel(), len(used) * CLASSES
-        total = sum(np.bincount((row[f][:, None] + np.arange(CLASSES)).ravel(), error, cells) for f in features)
-        self.weights[used] -= (total.reshape(-1, CLASSES) * (STEP / (met + DAMPING))).astype(np.float32)
+        place, met = np.zeros(len(times), np.int64), times[used, None]
+        place[used] = np.arange(len(used))
+        places = place[features]
+        total = np.stack([sum(np.bincount(p, e, len(used)) for p in places)
+                          for e in np.ascontiguousarray(error.T).astype(np.float64)], axis=1)
+        self.weights[used] -= (total * (STEP / (met + DAMPING))).astype(np.float32)
 
 
 def _word_counts(training: DataFrame) -> DataFrame:
