@@ -1,12 +1,15 @@
 """Continuous ingest of uploaded workbooks with Structured Streaming.
 
 Uploads arrive as files of upload rows; an upload's sheet rows are in the sheet
-tables by the time its own row arrives. Each micro-batch (``foreachBatch``):
+tables by the time its own row arrives. All files that wait go into one micro-batch, so
+catching up costs one pass over the sheet tables however many files there are. Each
+micro-batch (``foreachBatch``):
 
 1. opens the sheet tables and ingests only the batch's uploads (the range of their
    ids is pushed into the scans, so Parquet skips other row groups);
 2. appends what each upload contributes: the upload row, its refusal (if any), its
-   clean frames, partial sums per athlete and image, and its survey and norm rows;
+   clean frames, partial sums per athlete and image, and its survey and norm rows
+   (refusals and frames are read back for what builds on them, not computed again);
 3. appends the new cells of the athletes it touched: those in the new uploads, and
    in uploads of the same workbooks, which may count no longer.
 
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,16 +63,21 @@ class StudyStream:
             "norm_distance_log": T.StructType([T.StructField("batch", T.LongType())])}
 
     # -- per-batch contributions ------------------------------------------------
-    def contributions(self, new: DataFrame, first_id: int, last_id: int) -> dict[str, DataFrame]:
-        """What the uploads ``new``, with ids from ``first_id`` to ``last_id``, add to the study."""
+    def contributions(self, new: DataFrame, first_id: int, last_id: int,
+                      keep: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows) -> dict[str, DataFrame]:
+        """What the uploads ``new``, with ids from ``first_id`` to ``last_id``, add to the study.
+
+        Each table goes through ``keep``, which may write it and give back the written rows.
+        """
         def rows(table: str) -> DataFrame:
             near = read_table(self.spark, self.folder, table).where(F.col("upload_id").between(first_id, last_id))
             return near.join(new.select("upload_id"), "upload_id", "left_semi")
 
+        new = keep("uploads", new)
         frames_raw = rows("face_frames")
-        rejected = ingest.upload_rejections(new, frames_raw)
+        rejected = keep("quarantine", ingest.upload_rejections(new, frames_raw))
         accepted = ingest.accepted_uploads(new, rejected)
-        frames = ingest.clean_frames(frames_raw, accepted)
+        frames = keep("frames", ingest.clean_frames(frames_raw, accepted))
         tagged = align.tag_frames(frames, read_table(self.spark, self.folder, "stimulus_windows"))
         cell_parts = (
             tagged.filter(F.col("subject").isNotNull() & F.col("stimulus").isNotNull())
@@ -83,9 +92,10 @@ class StudyStream:
             .select("upload_id", strip_ws("image_key").alias("stimulus_key"),
                     F.col("valence_norm").cast("double").alias("valence_norm"),
                     F.col("arousal_norm").cast("double").alias("arousal_norm"))).distinct()
+        survey = ingest.clean_survey(rows("self_reports"), accepted)
         return {"uploads": new, "quarantine": rejected, "frames": frames,
-                "cell_parts": cell_parts, "subject_parts": subject_parts,
-                "survey": ingest.clean_survey(rows("self_reports"), accepted), "norm_rows": norm_rows}
+                "cell_parts": keep("cell_parts", cell_parts), "subject_parts": keep("subject_parts", subject_parts),
+                "survey": keep("survey", survey), "norm_rows": keep("norm_rows", norm_rows)}
 
     def process_batch(self, uploads: DataFrame, batch_id: int) -> None:
         new = materialize(uploads.dropDuplicates(["upload_id"]))
@@ -94,8 +104,12 @@ class StudyStream:
             return
         # An upload's row is the first thing written, so even a stopped batch shows its version there.
         version = (self._history("uploads").agg(F.max("version")).first()[0] or 0) + 1
-        for name, df in self.contributions(new, first_id, last_id).items():
-            self._append(df, name, version)
+
+        def keep(name: str, rows: DataFrame) -> DataFrame:
+            self._append(rows, name, version)
+            return self._history(name).where(F.col("version") == version).drop("version")
+
+        self.contributions(new, first_id, last_id, keep)
         self._append(new.select("upload_id"), "upload_log", version)
         self._publish(new, version, batch_id)
 
@@ -175,17 +189,19 @@ class StudyStream:
         return self.spark.read.parquet(f"{self.state}/norm_distance/{version}")
 
     # -- running -----------------------------------------------------------------------
-    def start(self, uploads_path: str | None = None, max_files_per_trigger: int = 1,
+    def start(self, uploads_path: str | None = None, max_files_per_trigger: int | None = None,
               available_now: bool = True, progress: str | None = None):
         """Start the stream over the upload files; returns the ``StreamingQuery``.
 
+        A batch takes every file that waits, or at most ``max_files_per_trigger``.
         ``progress`` is the folder that remembers which files were processed. If
         it is lost, the stream starts over and ends with the same tables.
         """
         src = uploads_path or stream_path(self.folder, "uploads")
-        stream = (self.spark.readStream.schema(self.upload_schema)
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(src))
-        writer = (stream.writeStream.foreachBatch(self.process_batch)
+        reader = self.spark.readStream.schema(self.upload_schema)
+        if max_files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        writer = (reader.parquet(src).writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", progress or f"{self.state}/_stream_checkpoint"))
         writer = writer.trigger(availableNow=True) if available_now else \
             writer.trigger(processingTime="30 seconds")

@@ -4,7 +4,7 @@ import datetime
 
 from emoscope.operators.compare import norm_distance_by_subject
 from emoscope.plans.study import Study
-from emoscope.streaming.ingest import StudyStream
+from emoscope.streaming.ingest import StudyStream, run_to_end
 from oracle import assert_same_rows
 from study_tables import frame_row, golden_tables
 
@@ -50,3 +50,15 @@ def test_late_rows_a_replaced_upload_and_a_replay(spark, tmp_path):
     query.awaitTermination()
     assert query.lastProgress is not None and again._history("upload_log").count() == 6
     assert_caught_up(again, raw, spark)
+
+
+def test_files_that_wait_are_one_batch(spark, tmp_path):
+    raw = golden_tables(spark)
+    folder = str(tmp_path / "in")
+    for name in (*SHEETS, "stimulus_windows"):
+        getattr(raw, name).write.parquet(f"{folder}/{name}.parquet")
+    raw.uploads.repartitionByRange(2, "upload_id").write.parquet(f"{folder}/uploads.parquet")
+    job = run_to_end(spark, folder, str(tmp_path / "state"))
+    log = job._history("upload_log")
+    assert (log.count(), log.select("version").distinct().count()) == (2, 1)
+    assert_caught_up(job, raw, spark)
