@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from emoscope.operators import compare, evaluate, profiles
+from emoscope.operators import compare, evaluate, ingest, profiles
 from emoscope.plans.study import Study
 from study_tables import frame_row, golden_tables
 
@@ -25,6 +25,14 @@ def test_current_upload_replaces_earlier(study):
     assert cur[0].has_survey and cur[0].has_norms
 
 
+def test_more_frames_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100, raising=False)
+    many = [frame_row(11, row, 7.0, "A", 0.1, 0.1) for row in range(100, 2100)]
+    frames = Study(spark, raw=golden_tables(spark, extra_frames=many)).frames
+    by_task = frames.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in by_task) == 2010 and max(r["count"] for r in by_task) < 200
+
+
 def test_clean_frames_drop_row_two_failed_fits_and_copies(study):
     frames = study.frames
     rows = frames.collect()
