@@ -9,7 +9,7 @@ micro-batch (``foreachBatch``):
    ids is pushed into the scans, so Parquet skips other row groups);
 2. appends what each upload contributes: the upload row, its refusal (if any), its
    clean frames, partial sums per athlete and image, and its survey and norm rows
-   (refusals and frames are read back for what builds on them, not computed again);
+   (refusals and frame counts are taken from the written tables, not computed again);
 3. appends the new cells of the athletes it touched: those in the new uploads, and
    in uploads of the same workbooks, which may count no longer.
 
@@ -77,8 +77,10 @@ class StudyStream:
         frames_raw = rows("face_frames")
         rejected = keep("quarantine", ingest.upload_rejections(new, frames_raw))
         accepted = ingest.accepted_uploads(new, rejected)
-        frames = keep("frames", ingest.clean_frames(frames_raw, accepted))
-        tagged = align.tag_frames(frames, read_table(self.spark, self.folder, "stimulus_windows"))
+        # Sums of doubles depend on the order of rows, so they don't start from the written frames.
+        computed = ingest.clean_frames(frames_raw, accepted)
+        frames = keep("frames", computed)
+        tagged = align.tag_frames(computed, read_table(self.spark, self.folder, "stimulus_windows"))
         cell_parts = (
             tagged.filter(F.col("subject").isNotNull() & F.col("stimulus").isNotNull())
             .groupBy("upload_id", "subject", "stimulus")
