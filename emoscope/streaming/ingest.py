@@ -26,6 +26,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,15 +78,17 @@ class StudyStream:
         frames_raw = rows("face_frames")
         rejected = keep("quarantine", ingest.upload_rejections(new, frames_raw))
         accepted = ingest.accepted_uploads(new, rejected)
-        # Sums of doubles depend on the order of rows, so they don't start from the written frames.
-        computed = ingest.clean_frames(frames_raw, accepted)
+        # Both the written frames and the sums need these rows. The sums depend on the order of rows,
+        # which written files don't keep, so the rows stay on the executors' disks until both are done.
+        computed = ingest.clean_frames(frames_raw, accepted).persist(StorageLevel.DISK_ONLY)
         frames = keep("frames", computed)
         tagged = align.tag_frames(computed, read_table(self.spark, self.folder, "stimulus_windows"))
-        cell_parts = (
+        cell_parts = keep("cell_parts", (
             tagged.filter(F.col("subject").isNotNull() & F.col("stimulus").isNotNull())
             .groupBy("upload_id", "subject", "stimulus")
             .agg(F.sum("valence").alias("sum_v"), F.count("valence").alias("n_v"),
-                 F.sum("arousal").alias("sum_a"), F.count("arousal").alias("n_a")))
+                 F.sum("arousal").alias("sum_a"), F.count("arousal").alias("n_a"))))
+        computed.unpersist()
         subject_parts = (frames.filter(F.col("subject").isNotNull())
                          .groupBy("upload_id", "subject").agg(F.count(F.lit(1)).alias("n_frames")))
         norm_rows = ingest.normalize_norms(
@@ -96,7 +99,7 @@ class StudyStream:
                     F.col("arousal_norm").cast("double").alias("arousal_norm"))).distinct()
         survey = ingest.clean_survey(rows("self_reports"), accepted)
         return {"uploads": new, "quarantine": rejected, "frames": frames,
-                "cell_parts": keep("cell_parts", cell_parts), "subject_parts": keep("subject_parts", subject_parts),
+                "cell_parts": cell_parts, "subject_parts": keep("subject_parts", subject_parts),
                 "survey": keep("survey", survey), "norm_rows": keep("norm_rows", norm_rows)}
 
     def process_batch(self, uploads: DataFrame, batch_id: int) -> None:

@@ -36,6 +36,8 @@ def test_plain_number(spark):
     values = ["0.5", " 0.25 ", "-1", "1e-3", "0,5", "fit_failed", "NaN", "1.", "\t2.0\t"]
     assert one_col(spark, values, is_plain_number) == [
         True, True, True, True, False, False, False, False, True]
+    assert one_col(spark, ["\u00a03\u2003", "4\n", "5\n\n", "6 7", "", None], is_plain_number) == [
+        True, True, True, False, False, False]
 
 
 def test_quadrant_boundaries(spark):

@@ -62,3 +62,19 @@ def test_files_that_wait_are_one_batch(spark, tmp_path):
     log = job._history("upload_log")
     assert (log.count(), log.select("version").distinct().count()) == (2, 1)
     assert_caught_up(job, raw, spark)
+
+
+def test_frames_are_cleaned_once_for_the_table_and_the_sums(spark, tmp_path):
+    raw = golden_tables(spark)
+    for name in ("uploads", *SHEETS, "stimulus_windows"):
+        getattr(raw, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    from_stored_rows = {}
+
+    def keep(name, rows):
+        plan = rows._jdf.queryExecution().withCachedData().toString()
+        from_stored_rows[name] = "InMemoryRelation" in plan
+        return rows
+
+    job = StudyStream(spark, str(tmp_path), str(tmp_path / "state"))
+    job.contributions(raw.uploads, 10, 11, keep)
+    assert from_stored_rows["frames"] and from_stored_rows["cell_parts"]
