@@ -1,11 +1,14 @@
 """Queries over refreshed tables equal those over the raw ones, without reading frames' text again."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from emoscope.operators import ingest
 from emoscope.plans import queries as q
 from emoscope.plans.refresh import refresh_tables
 from emoscope.sources.tables import read_study_tables
 from oracle import assert_same_rows
+from study_tables import frame_row, golden_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +40,11 @@ def test_an_unfinished_refresh_does_not_count(spark, data_dir, tmp_path):
     raw.uploads.write.parquet(f"{tmp_path}/uploads")
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         q.compare_sources(spark, str(tmp_path))
+
+
+def test_more_frames_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    many = [frame_row(11, row, 7.0, "A", 0.1, 0.1) for row in range(100, 2100)]
+    frames = refresh_tables(golden_tables(spark, extra_frames=many), str(tmp_path / "out"))["frames"]
+    by_file = frames.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in by_file) == 2010 and max(r["count"] for r in by_file) < 200
