@@ -33,6 +33,14 @@ def test_more_frames_make_more_tasks_not_larger_ones(spark, monkeypatch):
     assert sum(r["count"] for r in by_task) == 2010 and max(r["count"] for r in by_task) < 200
 
 
+def test_tagging_keeps_the_size_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    many = [frame_row(11, row, 7.0, "A", 0.1, 0.1) for row in range(100, 2100)]
+    tagged = Study(spark, raw=golden_tables(spark, extra_frames=many)).tagged
+    by_task = tagged.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(r["count"] for r in by_task) == 2010 and max(r["count"] for r in by_task) < 200
+
+
 def test_clean_frames_drop_row_two_failed_fits_and_copies(study):
     frames = study.frames
     rows = frames.collect()
