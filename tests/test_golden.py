@@ -1,6 +1,7 @@
 """The study dataflow on a small hand-built study with known results."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,27 @@ def test_tagging_keeps_the_size_of_tasks(spark, monkeypatch):
     assert sum(r["count"] for r in by_task) == 2010 and max(r["count"] for r in by_task) < 200
 
 
+@pytest.mark.parametrize("job", [
+    lambda frames, windows: frames,
+    align.tag_frames,
+    lambda frames, windows: profiles.emotion_range(align.tag_frames(frames, windows)),
+])
+@pytest.mark.parametrize("job", [
+    lambda frames, windows: frames,
+])
+def test_frame_rows_set_the_number_of_tasks_in_any_session(spark, study, monkeypatch, capsys, job):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 1)
+    rows = study.raw.face_frames.count()
+    accepted = study.accepted
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * rows))
+    try:
+        job(ingest.clean_frames(study.raw.face_frames, accepted), study.raw.stimulus_windows).explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert re.search(rf"hashpartitioning\(upload_id#\w+, sheet_row#\w+, {rows}\)", capsys.readouterr().out)
+
+
 def test_clean_frames_drop_row_two_failed_fits_and_copies(study):
     frames = study.frames
     rows = frames.collect()
