@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from emoscope.operators import compare, evaluate, ingest, profiles
+from emoscope.operators import align, compare, evaluate, ingest, profiles
 from emoscope.plans.study import Study
 from study_tables import frame_row, golden_tables
 
@@ -50,6 +50,10 @@ def test_tagging_keeps_the_size_of_tasks(spark, monkeypatch):
 @pytest.mark.parametrize("job", [
     lambda frames, windows: frames,
 ])
+@pytest.mark.parametrize("job", [
+    lambda frames, windows: frames,
+    align.tag_frames,
+])
 def test_frame_rows_set_the_number_of_tasks_in_any_session(spark, study, monkeypatch, capsys, job):
     monkeypatch.setattr(ingest, "ROWS_PER_TASK", 1)
     rows = study.raw.face_frames.count()
