@@ -54,6 +54,11 @@ def test_tagging_keeps_the_size_of_tasks(spark, monkeypatch):
     lambda frames, windows: frames,
     align.tag_frames,
 ])
+@pytest.mark.parametrize("job", [
+    lambda frames, windows: frames,
+    align.tag_frames,
+    lambda frames, windows: profiles.emotion_range(align.tag_frames(frames, windows)),
+])
 def test_frame_rows_set_the_number_of_tasks_in_any_session(spark, study, monkeypatch, capsys, job):
     monkeypatch.setattr(ingest, "ROWS_PER_TASK", 1)
     rows = study.raw.face_frames.count()
