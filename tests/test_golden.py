@@ -42,18 +42,6 @@ def test_tagging_keeps_the_size_of_tasks(spark, monkeypatch):
     assert sum(r["count"] for r in by_task) == 2010 and max(r["count"] for r in by_task) < 200
 
 
-@pytest.mark.parametrize("job", [
-    lambda frames, windows: frames,
-    align.tag_frames,
-    lambda frames, windows: profiles.emotion_range(align.tag_frames(frames, windows)),
-])
-@pytest.mark.parametrize("job", [
-    lambda frames, windows: frames,
-])
-@pytest.mark.parametrize("job", [
-    lambda frames, windows: frames,
-    align.tag_frames,
-])
 @pytest.mark.parametrize("job", [
     lambda frames, windows: frames,
     align.tag_frames,
